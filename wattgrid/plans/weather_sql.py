@@ -11,32 +11,33 @@ _COLS = ", ".join(MEASURES)
 _NULLS = ", ".join(f"CAST(NULL AS DOUBLE) AS {m}" for m in MEASURES)
 
 
-def dense_ctes(table: str) -> str:
-    """CTEs ``w`` (the table), ``grid``, ``missing`` and ``dense`` (table + missing rows)."""
-    return f"""w AS (SELECT site_id, "timestamp", {_COLS} FROM {table}),
-bounds AS (
+def dense_ctes(table: str, sfx: str = "") -> str:
+    """CTEs ``w``, ``grid``, ``missing`` and ``dense`` (table + missing rows); every
+    CTE name carries the suffix ``sfx`` so two tables can be filled in one query."""
+    return f"""w{sfx} AS (SELECT site_id, "timestamp", {_COLS} FROM {table}),
+bounds{sfx} AS (
     SELECT max("timestamp") AS hi,
            (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) // 3600000000 AS k
-    FROM w
+    FROM w{sfx}
 ),
-steps AS (SELECT unnest(generate_series(0, (SELECT k FROM bounds))) AS k),
-grid AS (
+steps{sfx} AS (SELECT unnest(generate_series(0, (SELECT k FROM bounds{sfx}))) AS k),
+grid{sfx} AS (
     SELECT s.site_id, b.hi - to_hours(CAST(st.k AS BIGINT)) AS "timestamp"
-    FROM (SELECT DISTINCT site_id FROM w) s, bounds b, steps st
+    FROM (SELECT DISTINCT site_id FROM w{sfx}) s, bounds{sfx} b, steps{sfx} st
 ),
-missing AS (
-    SELECT g.site_id, g."timestamp" FROM grid g
-    WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.site_id = g.site_id AND w."timestamp" = g."timestamp")
+missing{sfx} AS (
+    SELECT g.site_id, g."timestamp" FROM grid{sfx} g
+    WHERE NOT EXISTS (SELECT 1 FROM w{sfx} o WHERE o.site_id = g.site_id AND o."timestamp" = g."timestamp")
 ),
-dense AS (
-    SELECT * FROM w
+dense{sfx} AS (
+    SELECT * FROM w{sfx}
     UNION ALL
-    SELECT site_id, "timestamp", {_NULLS} FROM missing
+    SELECT site_id, "timestamp", {_NULLS} FROM missing{sfx}
 )"""
 
 
-def fill_ctes(table: str, mean_cols=MEAN_FILLED, carried_cols=CARRIED) -> str:
-    """``dense_ctes`` plus ``means`` and ``filled``."""
+def fill_ctes(table: str, mean_cols=MEAN_FILLED, carried_cols=CARRIED, sfx: str = "") -> str:
+    """``dense_ctes`` plus ``means`` and ``filled`` (all with suffix ``sfx``)."""
     cols = [*mean_cols, *carried_cols]
     avgs = ", ".join(f"avg({c}) AS {c}" for c in cols)
     plain = "".join(f", {c}" for c in mean_cols)
@@ -45,15 +46,15 @@ def fill_ctes(table: str, mean_cols=MEAN_FILLED, carried_cols=CARRIED) -> str:
     out = ", ".join(
         f"coalesce(x.{c}, c.{c}) AS {c}" if c in cols else f"x.{c}" for c in MEASURES
     )
-    return f"""{dense_ctes(table)},
-raw_means AS (
+    return f"""{dense_ctes(table, sfx)},
+raw_means{sfx} AS (
     SELECT site_id, day("timestamp") AS d, month("timestamp") AS m, {avgs}
-    FROM dense GROUP BY 1, 2, 3
+    FROM dense{sfx} GROUP BY 1, 2, 3
 ),
-means AS (SELECT site_id, d, m{plain}{carried} FROM raw_means{window}),
-filled AS (
+means{sfx} AS (SELECT site_id, d, m{plain}{carried} FROM raw_means{sfx}{window}),
+filled{sfx} AS (
     SELECT x.site_id, x."timestamp", {out}
-    FROM dense x JOIN means c
+    FROM dense{sfx} x JOIN means{sfx} c
       ON x.site_id = c.site_id AND day(x."timestamp") = c.d AND month(x."timestamp") = c.m
 )"""
 

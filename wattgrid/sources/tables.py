@@ -25,6 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     Parquet is the default format.  CSV files need a header row and text
     timestamps in ``yyyy-MM-dd HH:mm:ss`` form.
     """
+    pin_time_zone(spark)
     schema = TABLE_SCHEMAS[name]
     path = table_path(data_dir, name, fmt)
     if fmt == "parquet":
@@ -34,8 +35,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     raise ValueError(f"unsupported format: {fmt}")
 
 
+def pin_time_zone(spark: SparkSession) -> None:
+    """Hour and day arithmetic on zone-less timestamps assumes a UTC session (no
+    daylight-saving gaps); reading a table pins it."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a headed CSV with a declared schema; NaN text becomes NULL."""
+    pin_time_zone(spark)
     df = (
         spark.read.option("header", True)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
