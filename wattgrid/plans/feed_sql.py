@@ -313,3 +313,5 @@ SELECT 'hour' AS grain, hs.p AS period_start, h.v AS mean_prediction FROM hs LEF
 UNION ALL
 SELECT 'day', ds.p, d.v FROM ds LEFT JOIN d ON ds.p = d.p
 """
+
+PREDICTIONS_CSV_ROUND_TRIP = ENSEMBLE_AVERAGE

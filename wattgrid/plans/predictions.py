@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.config import DEFAULT_CONFIG, ProjectConfig
 from wattgrid.models.ensemble import average_fold_scores
 from wattgrid.plans.weather import _profile
-from wattgrid.sources import tables
+from wattgrid.session import work_dir
+from wattgrid.sources import sinks, tables
+from wattgrid.sources.schemas import PREDICTIONS
 
 
 def ensemble_average(spark: SparkSession, data_dir: str, cfg: ProjectConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -40,3 +44,11 @@ def prediction_profile(spark: SparkSession, data_dir: str, max_building: int = 1
     reqs = tables.requests(spark, data_dir).filter(F.col("building_id") <= max_building).select("row_id", "timestamp")
     rows = preds.join(reqs, "row_id", "inner")
     return _profile(rows, "meter_reading", "mean_prediction")
+
+
+def predictions_csv_round_trip(spark: SparkSession, data_dir: str, cfg: ProjectConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The ensemble predictions written as a headed CSV (row_id, meter_reading, no
+    index) and read back with the declared schema: the file the forecast hands on."""
+    path = os.path.join(work_dir(spark), "predictions_csv", sinks.run_id())
+    sinks.write_csv(ensemble_average(spark, data_dir, cfg), path, order_by=["row_id"])
+    return tables.read_csv(spark, path, PREDICTIONS)
