@@ -411,10 +411,23 @@ TRIAL_SCHEMA = T.StructType(
 )
 
 
+_SEARCHES: dict[str, list[dict]] = {}
+
+
 def run_search(spark: SparkSession, data_dir: str, budget: int = 1000, settings: SearchSettings | None = None, cfg: ProjectConfig = DEFAULT_CONFIG) -> list[dict]:
-    """Random then guided trials; each trial's score is its cross-validated minimum."""
+    """Random then guided trials; each trial's score is its cross-validated minimum.
+
+    Results are kept for the session, so the sweep and the refit share a search.
+    """
     settings = settings or SearchSettings(seed=cfg.search_seed)
     preset = session_preset(spark)
+    key = _key(_data_key(spark, data_dir), budget, settings.__dict__, preset.name, cfg.shuffle_seed)
+    if key not in _SEARCHES:
+        _SEARCHES[key] = _search(spark, data_dir, budget, settings, cfg, preset)
+    return _SEARCHES[key]
+
+
+def _search(spark: SparkSession, data_dir: str, budget: int, settings: SearchSettings, cfg: ProjectConfig, preset: TrainingPreset) -> list[dict]:
     vec, transform = cv_data(spark, data_dir, cfg)
     rounds = preset.budget_rounds(budget)
     rng = np.random.default_rng(settings.seed)
