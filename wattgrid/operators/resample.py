@@ -2,19 +2,17 @@
 
 A bare ``groupBy`` omits empty buckets; these operators left-join the aggregate
 to a spine that runs from the first to the last bucket, so empty buckets appear
-with a NULL mean.  The spine is generated from two scalar bounds with
-``spark.range`` and is as long as the span, not the data.
+with a NULL mean.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid.functions.calendar import hour_start
-from wattgrid.operators.common import ntz_literal
 
 
 def bucket_expr(ts_col: str, grain: str) -> Column:
@@ -25,15 +23,18 @@ def bucket_expr(ts_col: str, grain: str) -> Column:
     raise ValueError(f"unknown grain: {grain}")
 
 
-def bucket_spine(spark: SparkSession, first, last, grain: str, name: str) -> DataFrame:
-    """Every bucket start from ``first`` to ``last`` inclusive (both already truncated)."""
-    if first is None:
-        return spark.createDataFrame([], f"{name} {'date' if grain == 'day' else 'timestamp_ntz'}")
-    if grain == "day":
-        n = (last - first).days + 1
-        return spark.range(n).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
-    n = int((last - first).total_seconds() // 3600) + 1
-    return spark.range(n).select(F.timestamp_add("HOUR", F.col("id"), ntz_literal(first)).alias(name))
+def spine_from(agg: DataFrame, bucket_col: str, grain: str) -> DataFrame:
+    """Every bucket from the first to the last bucket of ``agg``.
+
+    Built lazily from the aggregate's own bounds with ``sequence``, so the
+    aggregate is computed once (its exchange is reused) and nothing goes through
+    the driver.  The spine is as long as the span, not the data.
+    """
+    step = F.expr("INTERVAL 1 DAY") if grain == "day" else F.expr("INTERVAL 1 HOUR")
+    bounds = agg.agg(F.min(bucket_col).alias("__lo"), F.max(bucket_col).alias("__hi"))
+    return bounds.filter(F.col("__lo").isNotNull()).select(
+        F.explode(F.sequence(F.col("__lo"), F.col("__hi"), step)).alias(bucket_col)
+    )
 
 
 def resample_mean(
@@ -50,16 +51,13 @@ def resample_mean(
     output name to a value expression (for conditional means).  ``count_col`` adds
     the non-NULL count of the first value.
     """
-    spark = df.sparkSession
     exprs = {c: F.col(c) for c in value_cols} if not isinstance(value_cols, dict) else dict(value_cols)
     bucketed = df.withColumn(bucket_col, bucket_expr(ts_col, grain))
     aggs = [F.avg(e).alias(name) for name, e in exprs.items()]
     if count_col:
         aggs.append(F.count(next(iter(exprs.values()))).alias(count_col))
     agg = bucketed.groupBy(bucket_col).agg(*aggs)
-    bounds = agg.agg(F.min(bucket_col).alias("lo"), F.max(bucket_col).alias("hi")).first()
-    spine = bucket_spine(spark, bounds["lo"], bounds["hi"], grain, bucket_col)
-    out = spine.join(agg, bucket_col, "left")
+    out = spine_from(agg, bucket_col, grain).join(agg, bucket_col, "left")
     if count_col:
         out = out.withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long"))
     return out
