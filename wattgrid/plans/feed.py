@@ -25,6 +25,8 @@ from wattgrid.sources.schemas import METER_READINGS
 
 READING_KEY = ["building_id", "meter", "timestamp"]
 READING_COLUMNS = [f.name for f in METER_READINGS.fields]
+# Part of every stored-table folder name: tables of another layout are never merged into.
+TABLE_LAYOUT = "1"
 
 
 @dataclass
@@ -88,7 +90,7 @@ def _ingest_result(spark: SparkSession, entry: dict, written: bool) -> IngestRes
 
 def default_target(spark: SparkSession, name: str, data_dir: str) -> str:
     """The stored table ``name`` fed from ``data_dir``, under the shared work folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    digest = hashlib.sha1((TABLE_LAYOUT + os.path.abspath(data_dir)).encode()).hexdigest()[:16]
     return os.path.join(work_dir(spark), "tables", name, digest)
 
 
