@@ -88,3 +88,24 @@ def assert_same(df, con, sql: str, rel: float = 1e-9) -> None:
                 assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-9), f"{g} != {e}"
             else:
                 assert a == b, f"{g} != {e}"
+
+
+SPARK_TO_DUCK = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "smallint": "SMALLINT",
+    "tinyint": "TINYINT",
+    "double": "DOUBLE",
+    "float": "FLOAT",
+    "string": "VARCHAR",
+    "boolean": "BOOLEAN",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+}
+
+
+def assert_same_types(df, con, sql: str) -> None:
+    """Column types agree once Spark names are mapped to DuckDB names."""
+    duck_types = [str(r[1]) for r in con.execute(f"DESCRIBE ({sql})").fetchall()]
+    spark_types = [SPARK_TO_DUCK.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in df.schema.fields]
+    assert spark_types == duck_types, f"types differ: {spark_types} vs {duck_types}"

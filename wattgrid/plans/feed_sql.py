@@ -90,21 +90,21 @@ k AS (
     SELECT building_id, meter, "timestamp", count(*) AS versions FROM v GROUP BY ALL
 )
 SELECT v.building_id, v.meter,
-       sum(c) AS n_rows,
-       sum(c) - count(*) AS n_repeats,
+       CAST(sum(c) AS BIGINT) AS n_rows,
+       CAST(sum(c) - count(*) AS BIGINT) AS n_repeats,
        (SELECT count(*) FROM k WHERE k.building_id IS NOT DISTINCT FROM v.building_id AND k.meter = v.meter AND k.versions > 1) AS n_corrected_keys,
-       sum(CASE WHEN meter_reading IS NULL THEN c ELSE 0 END) AS n_null,
-       sum(CASE WHEN meter_reading < 0 THEN c ELSE 0 END) AS n_negative,
-       sum(CASE WHEN meter_reading = 0 THEN c ELSE 0 END) AS n_zero,
-       sum(CASE WHEN received_at > "timestamp" + INTERVAL 48 HOUR THEN c ELSE 0 END) AS n_late,
-       sum(CASE WHEN "timestamp" <> date_trunc('hour', "timestamp") THEN c ELSE 0 END) AS n_off_hour,
+       CAST(sum(CASE WHEN meter_reading IS NULL THEN c ELSE 0 END) AS BIGINT) AS n_null,
+       CAST(sum(CASE WHEN meter_reading < 0 THEN c ELSE 0 END) AS BIGINT) AS n_negative,
+       CAST(sum(CASE WHEN meter_reading = 0 THEN c ELSE 0 END) AS BIGINT) AS n_zero,
+       CAST(sum(CASE WHEN received_at > "timestamp" + INTERVAL 48 HOUR THEN c ELSE 0 END) AS BIGINT) AS n_late,
+       CAST(sum(CASE WHEN "timestamp" <> date_trunc('hour', "timestamp") THEN c ELSE 0 END) AS BIGINT) AS n_off_hour,
        min("timestamp") AS first_ts, max("timestamp") AS last_ts
 FROM v GROUP BY v.building_id, v.meter
 """
 
 BUILDING_METADATA_CHECK = """
 WITH v AS (SELECT *, count(*) AS c FROM building_metadata GROUP BY ALL)
-SELECT building_id, sum(c) AS n_rows, count(*) AS n_versions, count(*) > 1 AS conflicting
+SELECT building_id, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_versions, count(*) > 1 AS conflicting
 FROM v GROUP BY building_id HAVING sum(c) > 1
 """
 

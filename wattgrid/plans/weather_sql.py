@@ -131,7 +131,7 @@ WITH v AS (
     UNION ALL
     SELECT 'weather_test' AS source, site_id, "timestamp", {_COLS}, count(*) AS c FROM weather_test GROUP BY ALL
 )
-SELECT source, site_id, "timestamp", sum(c) AS n_rows, count(*) AS n_versions
+SELECT source, site_id, "timestamp", CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_versions
 FROM v GROUP BY 1, 2, 3 HAVING sum(c) > 1
 """
 
