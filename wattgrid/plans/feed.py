@@ -163,3 +163,26 @@ def building_daily_consumption(spark: SparkSession, data_dir: str, cfg: ProjectC
         F.sum(value).alias("total"),
         F.count_distinct(F.when(value.isNotNull(), hour_start("timestamp"))).alias("n_hours"),
     )
+
+
+def reading_correction_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much late corrections move readings, per building meter.
+
+    For every (building, meter, timestamp) with at least two non-NULL readings,
+    the first value is the one that arrived first (ties: the smaller value) and the
+    last is the one that arrived last (ties: the greater value).  Per building
+    meter: keys with several values, keys whose value changed, and the summed
+    absolute change from first to last.
+    """
+    rows = tables.readings(spark, data_dir).filter(F.col("building_id").isNotNull() & F.col("meter_reading").isNotNull())
+    per_key = rows.groupBy(*READING_KEY).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min(F.struct("received_at", "meter_reading")).alias("__first"),
+        F.max(F.struct("received_at", "meter_reading")).alias("__last"),
+    ).filter(F.col("__n") > 1)
+    delta = F.col("__last.meter_reading") - F.col("__first.meter_reading")
+    return per_key.groupBy("building_id", "meter").agg(
+        F.count(F.lit(1)).alias("n_multi_keys"),
+        F.count(F.when(delta != 0, F.lit(1))).alias("n_changed_keys"),
+        F.sum(F.abs(delta)).alias("total_abs_change"),
+    )

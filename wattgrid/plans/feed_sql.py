@@ -315,3 +315,42 @@ SELECT 'day', ds.p, d.v FROM ds LEFT JOIN d ON ds.p = d.p
 """
 
 PREDICTIONS_CSV_ROUND_TRIP = ENSEMBLE_AVERAGE
+
+SITE_HOURLY_LOAD_PROFILE = f"""
+WITH {CLEAN_READINGS_CTE},
+{fill_ctes('weather_train')},
+load AS (
+    SELECT b.site_id, CAST(hour(r."timestamp") AS INTEGER) AS hour, avg(r.meter_reading) AS mean_reading, count(*) AS n_readings
+    FROM clean r JOIN building_metadata b ON r.building_id = b.building_id
+    WHERE r.meter = 0 AND r.meter_reading IS NOT NULL
+    GROUP BY 1, 2
+),
+temp AS (
+    SELECT site_id, CAST(hour("timestamp") AS INTEGER) AS hour, avg(air_temperature) AS mean_air_temperature
+    FROM filled GROUP BY 1, 2
+)
+SELECT coalesce(l.site_id, t.site_id) AS site_id, coalesce(l.hour, t.hour) AS hour,
+       l.mean_reading, coalesce(l.n_readings, 0) AS n_readings, t.mean_air_temperature
+FROM load l FULL JOIN temp t ON l.site_id = t.site_id AND l.hour = t.hour
+"""
+
+READING_CORRECTION_DELTAS = """
+WITH r AS (
+    SELECT * FROM meter_readings WHERE building_id IS NOT NULL AND meter_reading IS NOT NULL
+),
+ranked AS (
+    SELECT building_id, meter, "timestamp", meter_reading,
+           row_number() OVER (PARTITION BY building_id, meter, "timestamp" ORDER BY received_at ASC, meter_reading ASC) AS first_rn,
+           row_number() OVER (PARTITION BY building_id, meter, "timestamp" ORDER BY received_at DESC, meter_reading DESC) AS last_rn,
+           count(*) OVER (PARTITION BY building_id, meter, "timestamp") AS n
+    FROM r
+),
+per_key AS (
+    SELECT building_id, meter, "timestamp",
+           max(CASE WHEN last_rn = 1 THEN meter_reading END) - max(CASE WHEN first_rn = 1 THEN meter_reading END) AS delta
+    FROM ranked WHERE n > 1 GROUP BY 1, 2, 3
+)
+SELECT building_id, meter, count(*) AS n_multi_keys, count(*) FILTER (WHERE delta <> 0) AS n_changed_keys,
+       sum(abs(delta)) AS total_abs_change
+FROM per_key GROUP BY 1, 2
+"""

@@ -190,3 +190,21 @@ def site_daily_load_vs_temperature(spark: SparkSession, data_dir: str, cfg: Proj
     return out.select(
         "site_id", "day", "mean_reading", F.coalesce(F.col("n_readings"), F.lit(0)).cast("long").alias("n_readings"), "mean_air_temperature"
     )
+
+
+def site_hourly_load_profile(spark: SparkSession, data_dir: str, cfg: ProjectConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Daily load shape per site: mean clean electricity reading per hour of day,
+    beside the mean filled air temperature of that site and hour of day."""
+    rb = prep.readings_with_buildings_table(spark, data_dir, cfg)
+    load = (
+        rb.filter((F.col("meter") == 0) & F.col("site_id").isNotNull() & F.col("meter_reading").isNotNull())
+        .groupBy("site_id", F.hour("timestamp").alias("hour"))
+        .agg(F.avg("meter_reading").alias("mean_reading"), F.count(F.lit(1)).alias("n_readings"))
+    )
+    temp = prep.filled_weather(spark, data_dir, "train").groupBy("site_id", F.hour("timestamp").alias("hour")).agg(
+        F.avg("air_temperature").alias("mean_air_temperature")
+    )
+    out = load.join(temp, ["site_id", "hour"], "full")
+    return out.select(
+        "site_id", "hour", "mean_reading", F.coalesce(F.col("n_readings"), F.lit(0)).cast("long").alias("n_readings"), "mean_air_temperature"
+    )
