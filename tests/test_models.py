@@ -1,8 +1,6 @@
 """Model properties on a planted label the tests build: the fit beats a constant,
 ranks the planted features first, stops by patience and scores every row once."""
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 

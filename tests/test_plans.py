@@ -1,7 +1,5 @@
 """Plan shape: no Python UDFs in the data path, filters and columns pruned at the scan."""
 
-import os
-
 import pytest
 
 from wattgrid.plans import feed, features, readings, weather

@@ -13,14 +13,6 @@ def ntz_literal(value: _dt.datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S}'")
 
 
-def null_safe_equal_all(left: DataFrame, right: DataFrame, cols) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def numeric_columns(df: DataFrame) -> list[str]:
     """Integer and floating-point columns, in table order."""
     kinds = {"tinyint", "smallint", "int", "bigint", "float", "double"}

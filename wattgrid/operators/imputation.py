@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgrid.config import CARRIED_MEAN_MEASURES, MEAN_FILLED_MEASURES, WEATHER_MEASURES
+from wattgrid.operators.joins import fill_from_lookup
 from wattgrid.operators.timegrid import densify
 
 DATE_GROUP = ("site_id", "day", "month")
@@ -73,12 +74,8 @@ def carry_forward_groups(
 
 
 def _fill_with_means(df: DataFrame, means: DataFrame, cols: Sequence[str], keys: Sequence[str], ts_col: str) -> DataFrame:
-    base = with_date_parts(df, ts_col)
-    lookup = means.select(*keys, *[F.col(c).alias(f"__m_{c}") for c in cols])
-    joined = base.join(lookup, list(keys), "left")
-    return joined.select(
-        *[F.coalesce(F.col(c), F.col(f"__m_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns]
-    )
+    """Fill NULLs from the one-row-per-group means, joined on the date parts."""
+    return fill_from_lookup(with_date_parts(df, ts_col), means, keys, cols).select(*df.columns)
 
 
 def impute_group_mean(df: DataFrame, cols: Sequence[str] = MEAN_FILLED_MEASURES, keys: Sequence[str] = DATE_GROUP, ts_col: str = "timestamp") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgrid.config import DEFAULT_CONFIG, ProjectConfig
-from wattgrid.functions.calendar import hour_start, is_whole_hour
+from wattgrid.functions.calendar import is_whole_hour
 from wattgrid.operators.common import ntz_literal
 
 # Validation rules in the order they are checked; a row reports the first it breaks.

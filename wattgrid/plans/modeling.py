@@ -17,10 +17,9 @@ from __future__ import annotations
 
 import hashlib
 import json
-import math
 import os
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel
@@ -28,11 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattgrid.config import DEFAULT_CONFIG, FEATURES, ProjectConfig
+from wattgrid.config import DEFAULT_CONFIG, ProjectConfig
 from wattgrid.models.boosting import BoostingParams, FitResult, fit_early_stopped, patience_stop, regressor, rmse_curve
 from wattgrid.models.ensemble import average_fold_scores
 from wattgrid.models.features import FeatureSpec, FeatureTransform, fit_features
-from wattgrid.models.tuning import PARAM_ORDER, SearchSettings, propose, random_points, to_params
+from wattgrid.models.tuning import SearchSettings, propose, random_points, to_params
 from wattgrid.operators.common import ntz_literal
 from wattgrid.plans import preparation as prep
 from wattgrid.plans.features import with_contiguous_folds, with_shuffled_folds

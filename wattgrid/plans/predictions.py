@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattgrid.config import DEFAULT_CONFIG, ProjectConfig
 from wattgrid.models.ensemble import average_fold_scores
+from wattgrid.operators.cleaning import select_entity_range
 from wattgrid.plans.weather import _profile
 from wattgrid.session import work_dir
 from wattgrid.sources import sinks, tables
@@ -41,7 +42,7 @@ def predictions_with_requests(spark: SparkSession, data_dir: str, cfg: ProjectCo
 def prediction_profile(spark: SparkSession, data_dir: str, max_building: int = 104, cfg: ProjectConfig = DEFAULT_CONFIG) -> DataFrame:
     """Hourly and daily mean prediction for buildings with id up to ``max_building``."""
     preds = ensemble_average(spark, data_dir, cfg)
-    reqs = tables.requests(spark, data_dir).filter(F.col("building_id") <= max_building).select("row_id", "timestamp")
+    reqs = select_entity_range(tables.requests(spark, data_dir), "building_id", max_building).select("row_id", "timestamp")
     rows = preds.join(reqs, "row_id", "inner")
     return _profile(rows, "meter_reading", "mean_prediction")
 

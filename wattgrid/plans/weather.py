@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattgrid.config import CARRIED_MEAN_MEASURES, MEAN_FILLED_MEASURES, WEATHER_MEASURES
 from wattgrid.functions.calendar import day_start
+from wattgrid.operators.cleaning import select_entity
 from wattgrid.operators.imputation import (
     forward_fill_by_key,
     group_means,
@@ -113,7 +114,7 @@ def weather_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_air_temperature_profile(spark: SparkSession, data_dir: str, site: int = 0) -> DataFrame:
     """Hourly and daily mean air temperature of one site from unfilled scoring weather."""
-    rows = tables.weather_test(spark, data_dir).filter(F.col("site_id") == site).select("timestamp", "air_temperature")
+    rows = select_entity(tables.weather_test(spark, data_dir), "site_id", site).select("timestamp", "air_temperature")
     return _profile(rows, "air_temperature", "mean_air_temperature")
 
 
