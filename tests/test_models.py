@@ -44,7 +44,6 @@ def test_fit_beats_constant_and_ranks_planted_features(spark, planted):
     assert res.best_valid_rmse < 0.5 * std
     assert all(b <= a + 1e-9 for a, b in zip(res.train_rmse, res.train_rmse[1:]))
     assert 1 <= res.best_round <= res.rounds_grown <= 12
-    assert res.model.getNumTrees == res.best_round
     imp = dict(zip(tr.feature_names(), res.model.featureImportances.toArray()))
     assert max(imp, key=imp.get) in ("meter", "hour")
     scored = res.model.transform(vec)
@@ -69,3 +68,20 @@ def test_guided_proposal_is_new_and_in_range():
 
     assert all(SEARCH_SPACE[k][0] <= v <= SEARCH_SPACE[k][1] for k, v in nxt.items())
     assert all(any(abs(nxt[k] - p[k]) > 1e-12 for k in nxt) for p, _ in done)
+
+
+def test_best_round_scores_equal_a_refit(spark, planted):
+    from wattgrid.models.boosting import predict_at_round, regressor
+
+    tr = fit_features(planted, features=["meter", "hour", "weekday", "noise_feature"], categorical=["meter", "weekday"])
+    vec = tr.transform(planted, keep=["fold", "label"]).checkpoint(eager=True)
+    params = BoostingParams(max_rounds=8, patience=None, learning_rate=0.3, num_leaves=None, max_depth=3, feature_fraction=0.85, lambda_l2=None, seed=5)
+    train = vec.filter("fold != 0")
+    full = regressor(params, tr.spec.max_bins, 8).fit(train)
+    short = regressor(params, tr.spec.max_bins, 5).fit(train)
+    a = predict_at_round(full, 5, vec, "a").select("a")
+    b = short.transform(vec).select("prediction")
+    rows_a = [r.a for r in a.collect()]
+    rows_b = [r.prediction for r in b.collect()]
+    assert len(rows_a) == len(rows_b)
+    assert all(abs(x - y) <= 1e-9 * (1 + abs(y)) for x, y in zip(rows_a, rows_b))

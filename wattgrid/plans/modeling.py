@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattgrid.config import DEFAULT_CONFIG, ProjectConfig
-from wattgrid.models.boosting import BoostingParams, FitResult, fit_early_stopped, patience_stop, regressor, rmse_curve
+from wattgrid.models.boosting import BoostingParams, FitResult, fit_early_stopped, patience_stop, predict_at_round, regressor, rmse_curve
 from wattgrid.models.ensemble import average_fold_scores
 from wattgrid.models.features import FeatureSpec, FeatureTransform, fit_features
 from wattgrid.models.tuning import SearchSettings, propose, random_points, to_params
@@ -41,7 +41,7 @@ from wattgrid.sources.schemas import PREDICTIONS, TUNING_RESULTS
 
 PRESET_KEY = "spark.wattgrid.modelPreset"
 # Part of every saved-model key, so models saved by an older layout are not reused.
-MODEL_LAYOUT = 1
+MODEL_LAYOUT = 2
 
 
 @dataclass(frozen=True)
@@ -209,7 +209,7 @@ def score_with_ensemble(ens: FoldEnsemble, scoring: DataFrame) -> DataFrame:
     """
     out = ens.transform.transform(scoring, keep=["row_id"])
     for f, model in enumerate(ens.models):
-        out = model.copy().setPredictionCol(f"__p{f}").transform(out)
+        out = predict_at_round(model, ens.best_rounds[f], out, f"__p{f}")
     stacked = ", ".join(f"{f}, `__p{f}`" for f in range(len(ens.models)))
     long = out.selectExpr("row_id", f"stack({len(ens.models)}, {stacked}) AS (fold, log_prediction)")
     return long.groupBy("row_id", F.col("fold").cast("int").alias("fold")).agg(F.avg("log_prediction").alias("log_prediction"))
@@ -228,15 +228,16 @@ def _node_table(spark: SparkSession, model_path: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split counts and gain shares of the eleven features per fold model.
 
-    Read from the saved trees: every internal node is one split on its feature;
-    its gain is the impurity decrease times the rows it saw.
+    Read from the saved trees up to each model's best round: every internal node
+    is one split on its feature; its gain is the impurity decrease times the rows
+    it saw.
     """
     ens = fit_fold_ensemble(spark, data_dir)
     names = ens.transform.feature_names()
     index = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "featureIndex INT, feature STRING")
     parts = []
     for f in range(len(ens.models)):
-        nodes = _node_table(spark, os.path.join(ens.path, f"fold={f}"))
+        nodes = _node_table(spark, os.path.join(ens.path, f"fold={f}")).filter(F.col("treeID") < ens.best_rounds[f])
         splits = nodes.filter(F.col("nodeData.leftChild") >= 0).select(
             F.col("nodeData.split.featureIndex").alias("featureIndex"),
             (F.col("nodeData.gain") * F.col("nodeData.rawCount")).alias("g"),
