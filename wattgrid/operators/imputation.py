@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wattgrid.config import CARRIED_MEAN_MEASURES, MEAN_FILLED_MEASURES, WEATHER_MEASURES
 from wattgrid.operators.joins import fill_from_lookup
 from wattgrid.operators.timegrid import densify
+from wattgrid.session import work_dir
 
 DATE_GROUP = ("site_id", "day", "month")
 
@@ -106,10 +107,13 @@ def fill_weather(
 ) -> DataFrame:
     """Densify to every site and hour, then impute all measures from date means.
 
-    One aggregate produces every measure's group mean; the carried measures are
+    The densified table (sites x hours) is checkpointed once, so the grid and its
+    anti join are not recomputed by each consumer and the lineage is cut.  One
+    aggregate produces every measure's group mean; the carried measures are
     forward-filled over the groups; one join fills the NULLs.  Same columns out.
     """
-    dense = densify(weather, (key_col,), ts_col)
+    work_dir(weather.sparkSession)
+    dense = densify(weather, (key_col,), ts_col).checkpoint(eager=True)
     keys = (key_col, "day", "month")
     means = group_means(dense, [*mean_cols, *carried_cols], keys, ts_col)
     means = carry_forward_groups(means, carried_cols, key_col, order)
