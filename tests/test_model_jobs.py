@@ -56,3 +56,9 @@ def test_holdout_model_beats_constant_and_decomposes(spark, small):
     assert sum(r.n for r in per) == ev.n_holdout
     mse = sum(r.n * r.rmsle**2 for r in per) / ev.n_holdout
     assert math.isclose(mse, ev.rmsle**2, rel_tol=1e-6)
+    seasons = modeling.holdout_error_by_site_month(spark, small).collect()
+    assert len({(r.site_id, r.month) for r in seasons}) == len(seasons)
+    assert all(r.month >= 10 for r in seasons)
+    assert sum(r.n for r in seasons) == ev.n_holdout
+    mse = sum(r.n * r.rmsle**2 for r in seasons) / ev.n_holdout
+    assert math.isclose(mse, ev.rmsle**2, rel_tol=1e-6)

@@ -286,7 +286,7 @@ def forecast_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class HoldoutModel:
-    scored: DataFrame  # building_id, meter, label, p
+    scored: DataFrame  # building_id, meter, site_id, month, label, p
     n_train: int
     n_holdout: int
 
@@ -308,11 +308,12 @@ def holdout_model(spark: SparkSession, data_dir: str, params: BoostingParams | N
     is_holdout = F.col("timestamp") >= ntz_literal(cfg.holdout_start)
     train_rows = rows.filter(~is_holdout)
     transform = fit_features(train_rows)
-    vec = transform.transform(rows.withColumn("__h", is_holdout), keep=["building_id", "meter", "label", "__h"]).checkpoint(eager=True)
+    rows = rows.withColumns({"__h": is_holdout, "month": F.month("timestamp")})
+    vec = transform.transform(rows, keep=["building_id", "meter", "site_id", "month", "label", "__h"]).checkpoint(eager=True)
     train = vec.filter(~F.col("__h"))
     model = regressor(params, transform.spec.max_bins).fit(train)
     scored = model.transform(vec.filter(F.col("__h"))).select(
-        "building_id", "meter", "label", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("p")
+        "building_id", "meter", "site_id", "month", "label", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("p")
     ).checkpoint(eager=True)
     n_train = train.count()
     out = HoldoutModel(scored, n_train, scored.count())
@@ -340,6 +341,18 @@ def holdout_error_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def holdout_error_by_site_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSLE of the time-split model per site and calendar month.
+
+    Shows the seasons and places where forecasts fail.  The n-weighted mean of
+    the squared errors equals the overall holdout RMSLE squared.
+    """
+    hm = holdout_model(spark, data_dir)
+    return hm.scored.groupBy("site_id", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(_sq_log_error())).alias("rmsle")
+    )
+
+
 # ---------------------------------------------------------------- tuning
 
 _CV_DATA: dict[str, tuple[DataFrame, FeatureTransform]] = {}
