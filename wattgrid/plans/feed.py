@@ -63,9 +63,10 @@ def ingest_readings(
         v_obs, F.count(F.lit(1)).alias("valid_rows")
     )
     valid = valid_rows.dropDuplicates().withColumn("day", F.to_date("timestamp"))
+    valid = sinks.by_day_ranges(valid, [*READING_KEY, "received_at", "meter_reading"])
     d_obs = Observation("deduplicated")
     valid = valid.observe(d_obs, F.count(F.lit(1)).alias("written"))
-    valid.write.partitionBy("day").mode("errorifexists").parquet(os.path.join(path, "valid"))
+    sinks.write_by_day(valid, os.path.join(path, "valid"))
     n_invalid = q_obs.get["rows_read_invalid"]
     n_valid = v_obs.get["valid_rows"]
     n_written = d_obs.get["written"]
@@ -127,7 +128,7 @@ def upsert_readings(spark: SparkSession, batch: DataFrame, target: str) -> DataF
         merged_input = merged_input.unionByName(spark.read.parquet(current["path"]).select(*READING_COLUMNS))
     merged = latest_readings(merged_input).withColumn("day", F.to_date("timestamp"))
     path = sinks.new_run_path(target)
-    merged.write.partitionBy("day").mode("errorifexists").parquet(path)
+    sinks.write_by_day(sinks.by_day_ranges(merged, READING_KEY), path)
     sinks.record_run(spark, target, fingerprint, path)
     return spark.read.parquet(path).select(*READING_COLUMNS)
 

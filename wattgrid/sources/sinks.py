@@ -25,6 +25,24 @@ _MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def by_day_ranges(df: DataFrame, order_key: list[str]) -> DataFrame:
+    """Rows range-partitioned on ``day`` then ``order_key``, ready for a by-day write.
+
+    Each task then writes the few days its range covers instead of a file for
+    every day, so the file count stays near tasks + days.  ``order_key`` should
+    make rows (nearly) unique, so a hot building or day is split across tasks by
+    the sampled bounds.  The sampling runs the rows above it once more, so
+    observations belong after this step.
+    """
+    return df.repartitionByRange("day", *order_key)
+
+
+def write_by_day(df: DataFrame, path: str) -> str:
+    """Parquet partitioned by the ``day`` column; never overwrites."""
+    df.write.partitionBy("day").mode("errorifexists").parquet(path)
+    return path
+
+
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> str:
     """Headed CSV without an index column; ordered rows when ``order_by`` is given."""
     out = df.orderBy(*order_by) if order_by else df
