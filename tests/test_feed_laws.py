@@ -69,3 +69,13 @@ def test_streamed_scores_equal_submission(spark, sf_dir):
     assert joined.count() == batch.count() == streamed.count()
     diff = joined.filter(F.abs(F.col("s.meter_reading") - F.col("b.meter_reading")) > 1e-9 * (1 + F.abs(F.col("b.meter_reading"))))
     assert diff.count() == 0
+
+
+def test_upsert_writes_few_files_per_day(spark, odd_dir):
+    target = tempfile.mkdtemp(prefix="wattgrid-layout-")
+    table = feed.upsert_readings(spark, tables.readings(spark, odd_dir), target)
+    files = table.inputFiles()
+    days = {os.path.basename(os.path.dirname(f)) for f in files}
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(days) > tasks
+    assert len(files) <= len(days) + tasks
