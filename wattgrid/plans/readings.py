@@ -208,3 +208,24 @@ def site_hourly_load_profile(spark: SparkSession, data_dir: str, cfg: ProjectCon
     return out.select(
         "site_id", "hour", "mean_reading", F.coalesce(F.col("n_readings"), F.lit(0)).cast("long").alias("n_readings"), "mean_air_temperature"
     )
+
+
+def meter_mix_by_site_month(spark: SparkSession, data_dir: str, cfg: ProjectConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Energy mix per site and calendar month.
+
+    Each meter type's summed clean reading and its share of the site's total
+    over all meter types in that month (NULL when that total is 0), to see how
+    the mix moves with the seasons.  The window runs over the aggregate (sites x
+    months x meter types), never over readings.
+    """
+    rb = prep.readings_with_buildings_table(spark, data_dir, cfg)
+    totals = (
+        rb.filter(F.col("site_id").isNotNull() & F.col("meter_reading").isNotNull())
+        .groupBy("site_id", F.month("timestamp").alias("month"), "meter")
+        .agg(F.sum("meter_reading").alias("total"), F.count(F.lit(1)).alias("n_readings"))
+    )
+    site_total = F.sum("total").over(Window.partitionBy("site_id", "month"))
+    return totals.select(
+        "site_id", "month", "meter", "total", "n_readings",
+        F.when(site_total != 0, F.col("total") / site_total).alias("share"),
+    )

@@ -187,3 +187,18 @@ SELECT m.n_train, m.n_holdout, m.mean_log_label,
 FROM v, m
 GROUP BY m.n_train, m.n_holdout, m.mean_log_label
 """
+
+METER_MIX_BY_SITE_MONTH = f"""
+WITH {CLEAN_READINGS_CTE},
+totals AS (
+    SELECT b.site_id, CAST(month(r."timestamp") AS INTEGER) AS month, r.meter,
+           sum(r.meter_reading) AS total, count(*) AS n_readings
+    FROM clean r JOIN building_metadata b ON r.building_id = b.building_id
+    WHERE b.site_id IS NOT NULL AND r.meter_reading IS NOT NULL
+    GROUP BY 1, 2, 3
+)
+SELECT site_id, month, meter, total, n_readings,
+       CASE WHEN sum(total) OVER (PARTITION BY site_id, month) <> 0
+            THEN total / sum(total) OVER (PARTITION BY site_id, month) END AS share
+FROM totals
+"""
