@@ -11,7 +11,8 @@ from wattgrid.sources import tables
 
 
 @pytest.fixture(scope="module")
-def small(data_root):
+def small(spark, data_root):
+    spark.conf.set(modeling.PRESET_KEY, "compact")
     return os.path.join(data_root, "sf0.01")
 
 

@@ -125,8 +125,8 @@ def test_shuffled_folds_are_deterministic_and_balanced_with_a_hot_copy(spark):
     distinct = spark.range(30000).select(F.col("id").alias("x"))
     hot = spark.range(15000).select(F.lit(-1).cast("long").alias("x"))
     df = distinct.unionByName(hot)
-    a = folds.shuffled_folds(df, 3, 2010)
-    b = folds.shuffled_folds(df, 3, 2010)
+    a = folds.shuffled_folds(df, ["x"], 3, 2010)
+    b = folds.shuffled_folds(df, ["x"], 3, 2010)
     sizes = {r.fold: r["count"] for r in a.groupBy("fold").count().collect()}
     n = 45000
     assert sum(sizes.values()) == n

@@ -29,7 +29,7 @@ def histogram(df: DataFrame, value_col: str, by: Sequence[str] = (), bins: int =
         F.when(same, F.col("__min") - 0.5).otherwise(F.col("__min")).alias("__lo"),
         F.when(same, F.col("__max") + 0.5).otherwise(F.col("__max")).alias("__hi"),
     ).withColumn("__w", (F.col("__hi") - F.col("__lo")) / F.lit(float(bins)))
-    binned = vals.join(stats, by, "inner")
+    binned = vals.join(F.broadcast(stats), by, "inner")  # one row for each group
     counts = binned.groupBy(*by, F.least(F.floor((F.col("__v") - F.col("__lo")) / F.col("__w")), F.lit(bins - 1)).cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     spine = stats.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     out = spine.join(counts, [*by, "bin"], "left")

@@ -47,7 +47,7 @@ def ingest_readings(
     the writes, so they cost no extra pass.
     """
     feed = tables.readings(spark, data_dir)
-    fingerprint = sinks.input_fingerprint(feed)
+    fingerprint = sinks.input_fingerprint(feed, tables.buildings(spark, data_dir))
     done = sinks.find_run(spark, target, fingerprint)
     if done is not None:
         return _ingest_result(spark, done, written=False)

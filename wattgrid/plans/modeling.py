@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 
 from wattgrid.config import DEFAULT_CONFIG, ProjectConfig
 from wattgrid.models.boosting import BoostingParams, FitResult, fit_early_stopped, patience_stop, predict_at_round, regressor, rmse_curve
-from wattgrid.models.ensemble import average_fold_scores
 from wattgrid.models.features import FeatureSpec, FeatureTransform, fit_features
 from wattgrid.models.tuning import SearchSettings, propose, random_points, to_params
 from wattgrid.operators.common import ntz_literal
@@ -75,10 +74,10 @@ PRESETS = {p.name: p for p in (REFERENCE, COMPACT)}
 
 def session_preset(spark: SparkSession) -> TrainingPreset:
     try:
-        name = spark.conf.get(PRESET_KEY, "compact")
+        name = spark.conf.get(PRESET_KEY, "reference")
     except Exception:
-        name = "compact"
-    return PRESETS.get(name, COMPACT)
+        name = "reference"
+    return PRESETS[name]
 
 
 def _key(*parts) -> str:
@@ -86,7 +85,12 @@ def _key(*parts) -> str:
 
 
 def _data_key(spark: SparkSession, data_dir: str) -> str:
-    return sinks.input_fingerprint(tables.readings(spark, data_dir)) + sinks.input_fingerprint(tables.weather_train(spark, data_dir))
+    return sinks.input_fingerprint(*(read(spark, data_dir) for read in (tables.readings, tables.buildings, tables.weather_train)))
+
+
+def _session_key(spark: SparkSession, *parts) -> str:
+    """Key of results that live only as long as the Spark application."""
+    return _key(spark.sparkContext.applicationId, *parts)
 
 
 # ---------------------------------------------------------------- fold ensemble
@@ -140,13 +144,14 @@ def fit_fold_ensemble(
     """
     preset = preset or session_preset(spark)
     params = params or preset.ensemble
-    root = os.path.join(work_dir(spark), "models", "fold_ensemble", _key(_data_key(spark, data_dir), params.as_dict(), cfg.n_folds))
-    if root in _ENSEMBLES:
-        return _ENSEMBLES[root]
+    root = os.path.join(work_dir(spark), "models", "fold_ensemble", _key(_data_key(spark, data_dir), params.as_dict(), cfg))
+    held = _session_key(spark, root)
+    if held in _ENSEMBLES:
+        return _ENSEMBLES[held]
     done = sinks.latest_run(spark, root)
     if done is not None:
         ens = _load_ensemble(done)
-        _ENSEMBLES[root] = ens
+        _ENSEMBLES[held] = ens
         return ens
     vec, transform = _vectorised_folds(spark, data_dir, cfg, shuffled=False)
     counts = {r["fold"]: r["count"] for r in vec.groupBy("fold").count().collect()}
@@ -172,7 +177,7 @@ def fit_fold_ensemble(
     info = {"spec": transform.spec.to_json(), "fits": fits, "params": params.as_dict()}
     sinks.record_run(spark, root, "fold_ensemble", path, info)
     ens = FoldEnsemble(transform, [r.model for r in results], fits, path)
-    _ENSEMBLES[root] = ens
+    _ENSEMBLES[held] = ens
     return ens
 
 
@@ -215,6 +220,19 @@ def score_with_ensemble(ens: FoldEnsemble, scoring: DataFrame) -> DataFrame:
     return long.groupBy("row_id", F.col("fold").cast("int").alias("fold")).agg(F.avg("log_prediction").alias("log_prediction"))
 
 
+def forecast_readings(ens: FoldEnsemble, scoring: DataFrame) -> DataFrame:
+    """(row_id, meter_reading): the mean over a request's scoring rows of the ensemble's reading.
+
+    Each row's reading is the mean of the models' readings, not below zero; logs are never averaged.
+    """
+    out = ens.transform.transform(scoring, keep=["row_id"])
+    for f, model in enumerate(ens.models):
+        out = predict_at_round(model, ens.best_rounds[f], out, f"__p{f}")
+    total = sum((F.expm1(f"__p{f}") for f in range(len(ens.models))), F.lit(0.0))
+    reading = F.greatest(total / len(ens.models), F.lit(0.0))
+    return out.select("row_id", reading.alias("r")).groupBy("row_id").agg(F.avg("r").alias("meter_reading"))
+
+
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's log-scale score by each saved fold model at its best round."""
     ens = fit_fold_ensemble(spark, data_dir)
@@ -264,8 +282,7 @@ def forecast(spark: SparkSession, data_dir: str, out_path: str | None = None, pa
     """Train the fold ensemble, score every request, write the predictions CSV and
     check its row count against the requests.  Returns (predictions, report)."""
     ens = fit_fold_ensemble(spark, data_dir, params, cfg)
-    scores = score_with_ensemble(ens, prep.scoring_table(spark, data_dir))
-    preds = average_fold_scores(scores, cfg.n_folds)
+    preds = forecast_readings(ens, prep.scoring_table(spark, data_dir))
     out_path = out_path or os.path.join(work_dir(spark), "predictions", _key(ens.path, data_dir), sinks.run_id())
     sinks.write_csv(preds, out_path)
     written = tables.read_csv(spark, out_path, PREDICTIONS)
@@ -300,7 +317,7 @@ def holdout_model(spark: SparkSession, data_dir: str, params: BoostingParams | N
     Rows with a negative reading (label < 0) are left out of both sides.
     """
     params = params or session_preset(spark).single
-    key = _key(_data_key(spark, data_dir), params.as_dict(), str(cfg.holdout_start))
+    key = _session_key(spark, _data_key(spark, data_dir), params.as_dict(), cfg)
     if key in _HOLDOUT:
         return _HOLDOUT[key]
     work_dir(spark)
@@ -361,7 +378,7 @@ _CV_DATA: dict[str, tuple[DataFrame, FeatureTransform]] = {}
 def cv_data(spark: SparkSession, data_dir: str, cfg: ProjectConfig = DEFAULT_CONFIG) -> tuple[DataFrame, FeatureTransform]:
     """Labelled training rows in shuffled folds, vectorised and checkpointed once for
     every trial of a search."""
-    key = _key(_data_key(spark, data_dir), cfg.shuffle_seed, cfg.n_folds)
+    key = _session_key(spark, _data_key(spark, data_dir), cfg)
     if key not in _CV_DATA:
         work_dir(spark)
         _CV_DATA[key] = _vectorised_folds(spark, data_dir, cfg, shuffled=True)
@@ -385,7 +402,7 @@ def cv_curve(vec: DataFrame, transform: FeatureTransform, params: BoostingParams
         _, stop = patience_stop(mean, params.patience)
         if stop is not None or limit >= params.max_rounds or n < limit:
             return mean[: stop or n]
-        limit = min(params.max_rounds, 2 * limit)
+        limit = params.max_rounds
 
 
 DEFAULT_POINT = {
@@ -434,7 +451,7 @@ def run_search(spark: SparkSession, data_dir: str, budget: int = 1000, settings:
     """
     settings = settings or SearchSettings(seed=cfg.search_seed)
     preset = session_preset(spark)
-    key = _key(_data_key(spark, data_dir), budget, settings.__dict__, preset.name, cfg.shuffle_seed)
+    key = _session_key(spark, _data_key(spark, data_dir), budget, settings.__dict__, preset.name, cfg)
     if key not in _SEARCHES:
         _SEARCHES[key] = _search(spark, data_dir, budget, settings, cfg, preset)
     return _SEARCHES[key]
@@ -463,7 +480,7 @@ def _trial_row(tr: dict) -> tuple:
     p: BoostingParams = tr["params"]
     return (
         tr["trial"], int(p.num_leaves), p.feature_fraction, p.bagging_fraction, int(p.max_depth),
-        p.lambda_l1, p.lambda_l2, p.min_split_gain, p.min_child_weight, p.learning_rate, tr["rmse"], tr["is_best"],
+        p.lambda_l1, p.lambda_l2, p.min_split_gain, float(max(1, round(p.min_child_weight))), p.learning_rate, tr["rmse"], tr["is_best"],
     )
 
 
@@ -482,7 +499,7 @@ def sweep(spark: SparkSession, data_dir: str, budgets: tuple[int, ...] | None =
         p: BoostingParams = best["params"]
         rows.append(
             (int(b), cfg.n_folds, int(p.num_leaves), p.learning_rate, p.bagging_fraction, p.feature_fraction,
-             p.lambda_l1, p.lambda_l2, int(p.max_depth), p.min_child_weight, p.min_split_gain, best["rmse"])
+             p.lambda_l1, p.lambda_l2, int(p.max_depth), float(max(1, round(p.min_child_weight))), p.min_split_gain, best["rmse"])
         )
     table = spark.createDataFrame(rows, TUNING_RESULTS)
     out_path = out_path or os.path.join(work_dir(spark), "tuning", sinks.run_id())
@@ -498,11 +515,11 @@ def hyperparameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the fold ensemble with the best swept settings and score the requests.
 
-    Uses the best trial of the first budget; rows are (row_id, meter_reading).
+    Uses the best trial over all round budgets; rows are (row_id, meter_reading).
     """
     preset = session_preset(spark)
-    budget = preset.budgets[0]
-    best = next(t for t in run_search(spark, data_dir, budget) if t["is_best"])
+    trials = [(t["rmse"], b, t) for b in preset.budgets for t in run_search(spark, data_dir, b) if t["is_best"]]
+    _, budget, best = min(trials, key=lambda found: found[:2])
     rounds = preset.budget_rounds(budget)
     params = replace(best["params"], patience=max(1, rounds // 5))
     preds, _ = forecast(spark, data_dir, params=params)

@@ -61,6 +61,8 @@ def work_dir(spark: SparkSession) -> str:
         if path:
             return path
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="wattgrid-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)

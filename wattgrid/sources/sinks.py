@@ -13,6 +13,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MANIFEST_SCHEMA = T.StructType(
@@ -50,9 +51,18 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> st
     return path
 
 
-def input_fingerprint(df: DataFrame) -> str:
-    """The sorted list of files a DataFrame reads, as a string."""
-    return json.dumps(sorted(df.inputFiles()))
+def input_fingerprint(*inputs: DataFrame) -> str:
+    """Digest of the files that the inputs read: their paths, sizes and modification times.
+
+    A file replaced at the same path gives another digest.  Only the files' listing is read.
+    """
+    files = [f for df in inputs for f in df.inputFiles()]
+    if not files:
+        return "no files"
+    spark = inputs[0].sparkSession
+    listed = spark.read.format("binaryFile").load(files).select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+    n, total, mixed = listed.agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)")), F.bit_xor("h")).first()
+    return f"{n}:{total}:{mixed}"
 
 
 def _manifest_path(target: str) -> str:
