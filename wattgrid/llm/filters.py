@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattgrid.llm.tables import bound_batches
+
 SLICE_BITS = 20
 BITS_PER_KEY = 16
 MAX_BITS = 31  # 256 MB
@@ -64,6 +66,7 @@ def build_filter(keys: DataFrame, count: int, repeated: bool = False) -> KeyFilt
     when two rows fall into it.
     """
     spark = keys.sparkSession
+    bound_batches(spark)
     bits = min(MAX_BITS, max(SLICE_BITS, int(max(count, 1) * BITS_PER_KEY - 1).bit_length()))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

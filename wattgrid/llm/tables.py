@@ -4,7 +4,6 @@ uneven size, and gapless numbering."""
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,10 +11,17 @@ from pyspark.sql import functions as F
 from wattgrid.session import work_dir
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 HOT_GROUPS = 1000
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of 1,000 rows; ten times that would fill a worker's memory."""
+    spark.conf.set(_BATCH_ROWS, "1000")
+
+
 def read_documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -27,6 +33,7 @@ def materialize(df: DataFrame, partitions: int | None = None) -> DataFrame:
     behind the write are released as soon as it ends.
     """
     spark = df.sparkSession
+    bound_batches(spark)
     path = f"{work_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     before = spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
@@ -67,9 +74,3 @@ def number_rows(df: DataFrame, groups: list[str], order: list[str], name: str, t
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
-
-
-def arrow_rows(batch, size: int = 1000) -> Iterator:
-    """Slices of an Arrow batch, to bound what one step holds."""
-    for start in range(0, batch.num_rows, size):
-        yield batch.slice(start, size)

@@ -7,7 +7,7 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 
 class TextEncoder:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wattgrid.llm.filters import build_filter, id_hash
 from wattgrid.llm.tables import materialize, read_documents, text_or_empty
 
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 8_000
 VOCABULARY = 500
 FOLDS = 3
 ROUNDS = 150
@@ -41,14 +41,15 @@ def fit_linear(features: np.ndarray, label: np.ndarray) -> np.ndarray:
 
     Accelerated proximal steps; each weight's step follows from a bound on its curvature.
     """
-    x = np.column_stack([np.ones(len(features)), features]).astype(np.float32)
+    x = np.column_stack([np.ones(len(features), np.float32), features])
     pace = 4 * len(x) / np.maximum(x.T @ x.sum(axis=1), 1e-9)
-    weights = ahead = np.zeros(x.shape[1])
+    pace, label = pace.astype(np.float32), label.astype(np.float32)
+    weights = ahead = np.zeros(x.shape[1], np.float32)
     for step in range(1, ROUNDS + 1):
         slope = x.T @ (_sigmoid(x @ ahead) - label) / len(x)
         moved = ahead - pace * slope
         moved[1:] = np.sign(moved[1:]) * np.maximum(np.abs(moved[1:]) - pace[1:] * PENALTY, 0)
-        ahead = moved + (step - 1) / (step + 2) * (moved - weights)
+        ahead = moved + np.float32((step - 1) / (step + 2)) * (moved - weights)
         weights = moved
     return weights
 
@@ -167,7 +168,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], trainin
         weights.append(fit_linear(features, label) if len(sample) else np.zeros(1 + features.shape[1]))
         chance = out_of_fold(features, label, folds)
         threshold = best_threshold(chance, label) if label.any() else 1.0
-        features = np.column_stack([features, chance])
+        features = np.column_stack([features, chance.astype(np.float32)])
     return ToxicityChain(vocabulary, categories, weights, threshold)
 
 
