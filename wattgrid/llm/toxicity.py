@@ -104,13 +104,13 @@ class ToxicityChain:
         return docs.withColumn("chances", score("text"))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """doc_id, the probability of each category, and ``toxic``: whether the last reaches the threshold.
+        """doc_id, ``chance_`` columns with each category's probability, and ``toxic``: whether the last reaches the threshold.
 
         Null and empty texts have no words and score as such texts do.  Every row gets an
         answer, repeated ones too; columns other than doc_id and text are ignored.
         """
         scored = self.with_chances(docs.select("doc_id", "text"))
-        columns = [F.col("chances")[i].alias(c) for i, c in enumerate(self.categories)]
+        columns = [F.col("chances")[i].alias(f"chance_{c}") for i, c in enumerate(self.categories)]
         return scored.select("doc_id", *columns, (F.col("chances")[len(columns) - 1] >= self.threshold).alias("toxic"))
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
