@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.llm.components import smallest_reachable
-from wattgrid.llm.filters import build_filter, id_hash, without_ids
+from wattgrid.llm.filters import KeyFilter, build_filter, id_hash, without_ids
 from wattgrid.llm.tables import join_groups, materialize, read_documents
 from wattgrid.llm.words import mix, shingles, text_chunks, word_hashes
 
@@ -77,15 +77,19 @@ def signatures(docs: DataFrame, size: int = SHINGLE_WORDS, bands: int = BANDS, r
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
-def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id and its distinct shingles, as sorted 64-bit integers in one binary value."""
+def shingle_sets(docs: DataFrame, size: int, wanted: KeyFilter) -> DataFrame:
+    """doc_id and its distinct shingles, as sorted 64-bit integers in one binary value.
+
+    Only for documents that ``wanted`` may hold.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(wanted.holds(batch.column("hash").to_numpy())))
             sets = pa.array([items.tobytes() for _, items in _document_shingles(batch, size)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["doc_id", "items"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, items binary")
+    return docs.select(F.col("doc_id").cast("long"), "text", id_hash().alias("hash")).mapInArrow(cut, "doc_id long, items binary")
 
 
 def _forest(linked: np.ndarray) -> np.ndarray:
@@ -174,8 +178,8 @@ def near_groups(docs: DataFrame, percent: int = 85, size: int = SHINGLE_WORDS, b
     met = met.select("center", "doc_id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
 
     ids = materialize(met.select("doc_id").distinct())
-    maybe = build_filter(ids.select(id_hash()), ids.count()).column(id_hash())
-    items = shingle_sets(docs.select("doc_id", "text").filter(maybe), size).dropDuplicates(["doc_id"])
+    wanted = build_filter(ids.select(id_hash()), ids.count())
+    items = shingle_sets(docs, size, wanted).dropDuplicates(["doc_id"])
     links = confirmed_links(met.join(items, "doc_id"), percent)
     found = smallest_reachable(links).select(F.col("node").alias("first_id"), "component")
 

@@ -11,7 +11,6 @@ documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,11 +24,6 @@ from wattgrid.llm.tokens import TextEncoder
 MAX_TOKENS = 2048
 
 
-@lru_cache(maxsize=2)
-def _encoder(tokenizer: str) -> TextEncoder:
-    return TextEncoder(tokenizer)
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Cut every document's ids, followed by id 0, into pieces of at most ``max_tokens``.
 
@@ -40,7 +34,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from zlib import crc32
 
-        encoder = _encoder(tokenizer)
+        encoder = TextEncoder(tokenizer)  # one a task, so that its memory goes with the task
         width = 4 * max_tokens
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
