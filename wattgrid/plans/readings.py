@@ -144,13 +144,17 @@ def reading_quantiles_approx(spark: SparkSession, data_dir: str, cfg: ProjectCon
     return out.select("meter", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90"), F.col("__q")[2].alias("p99"))
 
 
-def distinct_buildings_per_site_day_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct reporting buildings per site and day (HyperLogLog++)."""
+def distinct_buildings_per_site_day_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reporting buildings per site and day.
+
+    Counted exactly: readings shrink to one row per building and day before the shuffle, and a
+    sketch could not promise right counts for small sites.
+    """
     raw = tables.readings(spark, data_dir).filter(F.col("building_id").isNotNull()).select("building_id", "timestamp")
     sites = tables.buildings(spark, data_dir).select("building_id", "site_id")
     joined = raw.join(sites, "building_id", "inner")
     return joined.groupBy("site_id", F.to_date("timestamp").alias("day")).agg(
-        F.approx_count_distinct("building_id", rsd).cast("long").alias("n_buildings")
+        F.count_distinct("building_id").alias("n_buildings")
     )
 
 
