@@ -12,12 +12,13 @@ import json
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattgrid.config import DEFAULT_CONFIG, ProjectConfig
 from wattgrid.functions.calendar import hour_start, is_whole_hour
-from wattgrid.operators.cleaning import exclude_entity, exclude_segment
+from wattgrid.functions.text import plain_name
+from wattgrid.operators.cleaning import clean_readings
 from wattgrid.operators.quality import classify_readings, hourly_gaps, hourly_runs, latest_per_key
 from wattgrid.session import work_dir
 from wattgrid.sources import sinks, tables
@@ -154,11 +155,14 @@ def missing_reading_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_gaps(rows, ["building_id", "meter"])
 
 
+def current_clean_readings(spark: SparkSession, data_dir: str, cfg: ProjectConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The current version of each reading, without the outlier building and the bad segment."""
+    return clean_readings(latest_readings(tables.readings(spark, data_dir)), cfg)
+
+
 def building_daily_consumption(spark: SparkSession, data_dir: str, cfg: ProjectConfig = DEFAULT_CONFIG) -> DataFrame:
     """Daily energy per building meter from the current version of each reading."""
-    current = latest_readings(tables.readings(spark, data_dir))
-    current = exclude_entity(current, "building_id", cfg.outlier_building)
-    current = exclude_segment(current, cfg.segment_max_building, cfg.segment_meter, cfg.segment_cutoff)
+    current = current_clean_readings(spark, data_dir, cfg)
     value = F.col("meter_reading")
     return current.groupBy("building_id", "meter", F.to_date("timestamp").alias("day")).agg(
         F.sum(value).alias("total"),
@@ -187,3 +191,23 @@ def reading_correction_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(delta != 0, F.lit(1))).alias("n_changed_keys"),
         F.sum(F.abs(delta)).alias("total_abs_change"),
     )
+
+
+def building_energy_benchmark(spark: SparkSession, data_dir: str, cfg: ProjectConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Mean reading per square foot of every building meter beside that of its peers.
+
+    Peers are the buildings of the same use on the same meter; uses that differ only in
+    letter case, spacing or Unicode form are one, and a missing use is a use of its own.
+    Of several metadata rows the one with the largest floor area counts.  Rank 1 uses most.
+    """
+    uses = tables.buildings(spark, data_dir).filter("square_feet > 0").select("building_id", "square_feet", plain_name(F.col("primary_use")).alias("building_use"))
+    largest = F.min(F.struct(-F.col("square_feet"), F.col("building_use").isNull(), "building_use", "square_feet"))
+    uses = uses.groupBy("building_id").agg(largest.alias("row")).select("building_id", "row.building_use", "row.square_feet")
+    means = current_clean_readings(spark, data_dir, cfg).groupBy("building_id", "meter").agg(F.avg("meter_reading").alias("mean_reading"))
+    rows = means.filter("mean_reading is not null").join(uses, "building_id").withColumn("intensity", F.col("mean_reading") / F.col("square_feet"))
+    peers = Window.partitionBy("meter", "building_use")
+    falling = peers.orderBy(F.desc("intensity"))
+    rows = rows.withColumns({"rank": F.rank().over(falling), "place": F.row_number().over(falling), "n_peers": F.count("*").over(peers)})
+    middle = F.when((2 * F.col("place")).between(F.col("n_peers"), F.col("n_peers") + 2), F.col("intensity"))
+    rows = rows.withColumn("peer_median", F.avg(middle).over(peers))
+    return rows.select("building_id", "meter", "building_use", "square_feet", "mean_reading", "intensity", "n_peers", "peer_median", "rank")

@@ -354,3 +354,50 @@ SELECT building_id, meter, count(*) AS n_multi_keys, count(*) FILTER (WHERE delt
        sum(abs(delta)) AS total_abs_change
 FROM per_key GROUP BY 1, 2
 """
+
+BUILDING_ENERGY_BENCHMARK = f"""
+WITH {_LATEST_CTE},
+uses AS (
+    SELECT building_id, square_feet,
+           trim(regexp_replace(lower(nfc_normalize(primary_use)), ' +', ' ', 'g')) AS building_use
+    FROM building_metadata WHERE square_feet > 0
+    QUALIFY row_number() OVER (PARTITION BY building_id ORDER BY square_feet DESC, building_use NULLS LAST) = 1
+),
+means AS (
+    SELECT building_id, meter, avg(meter_reading) AS mean_reading
+    FROM latest
+    WHERE building_id <> 1099 AND meter_reading IS NOT NULL
+      AND NOT coalesce(building_id <= 104 AND meter = 0 AND "timestamp" < TIMESTAMP '2016-05-20 00:00:00', false)
+    GROUP BY 1, 2
+),
+rated AS (SELECT *, mean_reading / square_feet AS intensity FROM means JOIN uses USING (building_id))
+SELECT building_id, meter, building_use, square_feet, mean_reading, intensity,
+       count(*) OVER peers AS n_peers, median(intensity) OVER peers AS peer_median,
+       CAST(rank() OVER (PARTITION BY meter, building_use ORDER BY intensity DESC) AS INTEGER) AS rank
+FROM rated
+WINDOW peers AS (PARTITION BY meter, building_use)
+"""
+
+SEASONAL_PROFILE_FORECAST = """
+WITH history AS (
+    SELECT building_id, meter, month("timestamp") AS m, isodow("timestamp") AS d, hour("timestamp") AS h, ln(1 + meter_reading) AS v
+    FROM meter_readings
+    WHERE meter_reading >= 0 AND building_id IS DISTINCT FROM 1099
+      AND NOT coalesce(building_id <= 104 AND meter = 0 AND "timestamp" < TIMESTAMP '2016-05-20 00:00:00', false)
+),
+asked AS (SELECT row_id, building_id, meter, month("timestamp") AS m, isodow("timestamp") AS d, hour("timestamp") AS h FROM meter_requests),
+l1 AS (SELECT building_id, meter, m, d, h, avg(v) AS v1 FROM history GROUP BY ALL),
+l2 AS (SELECT building_id, meter, m, h, avg(v) AS v2 FROM history GROUP BY ALL),
+l3 AS (SELECT building_id, meter, h, avg(v) AS v3 FROM history GROUP BY ALL),
+l4 AS (SELECT building_id, meter, avg(v) AS v4 FROM history GROUP BY ALL),
+l5 AS (SELECT meter, avg(v) AS v5 FROM history GROUP BY ALL)
+SELECT row_id, exp(coalesce(v1, v2, v3, v4, v5)) - 1 AS meter_reading,
+       CASE WHEN v1 IS NOT NULL THEN 1 WHEN v2 IS NOT NULL THEN 2 WHEN v3 IS NOT NULL THEN 3
+            WHEN v4 IS NOT NULL THEN 4 WHEN v5 IS NOT NULL THEN 5 END AS level
+FROM asked
+LEFT JOIN l1 USING (building_id, meter, m, d, h)
+LEFT JOIN l2 USING (building_id, meter, m, h)
+LEFT JOIN l3 USING (building_id, meter, h)
+LEFT JOIN l4 USING (building_id, meter)
+LEFT JOIN l5 USING (meter)
+"""
