@@ -7,7 +7,7 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 150_000
+REMEMBERED = 600_000  # words, of about 200 bytes each
 
 
 class TextEncoder:
@@ -19,42 +19,25 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        marks = [(k, t.content) for k, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not t.normalized and not t.single_word]
+        self.separator_id, self.separator = min(marks, default=(0, ""))
         probe = "Ab, c'd\n\t e1 "
-        self.by_word = self._ids(probe) == b"".join(map(self._ids, probe.split())) and bool(self.tokenizer.normalizer and self.tokenizer.pre_tokenizer)
+        self.by_word = bool(marks) and self._ids(probe) == b"".join(map(self._ids, probe.split()))
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words: normalise and split them together, then look up or encode their parts."""
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-        texts = b" ".join(words).decode()
-        held = [x for x in self.special if x in texts]
-        plain, texts = words, texts.split(" ")
-        if held:
-            whole = {w: t for w, t in zip(words, texts) if any(x in t for x in held)}
-            self.words.update((w, self._ids(t)) for w, t in whole.items())
-            plain = [w for w in words if w not in whole]
-            texts = [w.decode() for w in plain]
-        joined = self.tokenizer.normalizer.normalize_str(" ".join(texts))
-        if joined.count(" ") != len(texts) - 1:  # other kinds of blanks within words
-            self.words.update((word, self._ids(text)) for word, text in zip(plain, texts))
-            return
-        ends = np.cumsum([len(w) + 1 for w in joined.split(" ")])
-        found = self.tokenizer.pre_tokenizer.pre_tokenize_str(joined)
-        owner = np.searchsorted(ends, [span[0] for _, span in found], "right").tolist()
-        out: list[list[bytes]] = [[] for _ in plain]
-        parts, encode = self.parts, self.tokenizer.model.tokenize
-        for (part, _), k in zip(found, owner):
-            ids = parts.get(part)
-            if ids is None:
-                ids = parts[part] = array("I", [t.id for t in encode(part)]).tobytes()
-            out[k].append(ids)
-        self.words.update(zip(plain, map(b"".join, out)))
+        """Encode new words in one call, with a special token between them that shows where each ends."""
+        mark = self.separator.encode()
+        alone = [w for w in words if mark in w]
+        self.words.update((w, self._ids(w.decode())) for w in alone)
+        plain = [w for w in words if mark not in w] if alone else words
+        ids = self._ids(mark.join(plain).decode())
+        found = np.flatnonzero(np.frombuffer(ids, np.uint32) == self.separator_id) * 4
+        starts, ends = [0, *(found + 4).tolist()], [*found.tolist(), len(ids)]
+        self.words.update((w, ids[start:end]) for w, start, end in zip(plain, starts, ends))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if not self.by_word:
