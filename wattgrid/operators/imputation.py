@@ -41,18 +41,20 @@ def carry_forward_groups(
     cols: Sequence[str],
     key_col: str = "site_id",
     order: str = "table",
+    strict: bool = False,
 ) -> DataFrame:
     """Forward-fill group means over ordered groups.
 
     ``order='table'`` sorts groups by (site, day, month) and carries across from one
     site into the next; ``order='chronological'`` sorts by (month, day) within each
-    site and never crosses sites.  Leading empty groups stay NULL.
+    site and never crosses sites.  Leading empty groups stay NULL.  With ``strict``,
+    every group takes the nearest earlier mean, also where it has one of its own.
 
     The fill runs per site (bounded by the number of dates); the carry-in from
     earlier sites comes from a one-row-per-site table.
     """
     within_order = ("day", "month") if order == "table" else ("month", "day")
-    w_site = Window.partitionBy(key_col).orderBy(*within_order).rowsBetween(Window.unboundedPreceding, 0)
+    w_site = Window.partitionBy(key_col).orderBy(*within_order).rowsBetween(Window.unboundedPreceding, -1 if strict else 0)
     filled = means.select(
         *[c for c in means.columns if c not in cols],
         *[F.last(c, ignorenulls=True).over(w_site).alias(c) for c in cols],
@@ -120,6 +122,40 @@ def fill_weather(
     return _fill_with_means(dense, means, [*mean_cols, *carried_cols], keys, ts_col)
 
 
+def _stacked(df: DataFrame, cols: Sequence[str], keys: Sequence[str], value_col: str) -> DataFrame:
+    """One row per row of ``df`` and measure that has a value."""
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
+    return df.selectExpr(*keys, f"stack({len(cols)}, {pairs}) AS (measure, {value_col})").filter(F.col(value_col).isNotNull())
+
+
+def hidden_value_estimates(
+    weather: DataFrame,
+    cols: Sequence[str] = WEATHER_MEASURES,
+    carried_cols: Sequence[str] = CARRIED_MEAN_MEASURES,
+    ts_col: str = "timestamp",
+) -> DataFrame:
+    """Every observed value beside what :func:`fill_weather` would put there without it.
+
+    Hiding a value hides all reports of that measure, site and instant.  The mean of the
+    rest follows from the date group's sum and count less the instant's, so each value is
+    hidden in turn without a pass for each.  Returns measure, site_id, ``ts_col``, value,
+    ``n`` (how often this value was reported) and estimate (NULL if there is none).
+    """
+    dated = with_date_parts(weather, ts_col)
+    values = _stacked(dated, cols, [*DATE_GROUP, ts_col], "value")
+    values = values.groupBy("measure", *DATE_GROUP, ts_col, "value").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("measure", *DATE_GROUP)
+    instant = Window.partitionBy("measure", *DATE_GROUP, ts_col)
+    total = F.col("value") * F.col("n")
+    values = values.withColumn("left_n", F.sum("n").over(group) - F.sum("n").over(instant))
+    values = values.withColumn("left_sum", F.sum(total).over(group) - F.sum(total).over(instant))
+    earlier = carry_forward_groups(group_means(dated, carried_cols), carried_cols, strict=True)
+    earlier = _stacked(earlier, carried_cols, DATE_GROUP, "earlier")
+    estimate = F.when(F.col("left_n") > 0, F.col("left_sum") / F.col("left_n")).otherwise(F.col("earlier"))
+    joined = values.join(earlier, ["measure", *DATE_GROUP], "left")
+    return joined.select("measure", "site_id", ts_col, "value", "n", estimate.alias("estimate"))
+
+
 def forward_fill_by_key(
     df: DataFrame,
     cols: Sequence[str] = WEATHER_MEASURES,

@@ -139,6 +139,23 @@ def readings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_readings(spark, tables.readings(spark, data_dir), default_target(spark, "readings_latest", data_dir))
 
 
+def readings_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value a reading has had, with the period in which it was the current one.
+
+    Filter on ``valid_from <= T`` and ``valid_to`` NULL or after T to get the table as it was
+    known at T.  A later arrival of the same value starts no new version; the last version
+    has no ``valid_to``.
+    """
+    keyed = tables.readings(spark, data_dir).filter(F.col("building_id").isNotNull())
+    arrivals = keyed.groupBy(*READING_KEY, "received_at").agg(F.max("meter_reading").alias("meter_reading"))
+    by_arrival = Window.partitionBy(*READING_KEY).orderBy("received_at")
+    before = F.lag(F.struct("meter_reading")).over(by_arrival)
+    changes = arrivals.withColumn("changed", ~before.eqNullSafe(F.struct("meter_reading"))).filter("changed")
+    return changes.select(
+        *READING_KEY, "meter_reading", F.col("received_at").alias("valid_from"), F.lead("received_at").over(by_arrival).alias("valid_to")
+    )
+
+
 def zero_reading_runs(spark: SparkSession, data_dir: str, min_hours: int = 24) -> DataFrame:
     """Runs of at least ``min_hours`` consecutive hourly zero readings per building meter."""
     current = latest_readings(tables.readings(spark, data_dir)).filter(is_whole_hour("timestamp"))

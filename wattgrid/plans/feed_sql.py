@@ -401,3 +401,21 @@ LEFT JOIN l3 USING (building_id, meter, h)
 LEFT JOIN l4 USING (building_id, meter)
 LEFT JOIN l5 USING (meter)
 """
+
+READINGS_VERSION_HISTORY = """
+WITH arrivals AS (
+    SELECT building_id, meter, "timestamp", received_at, max(meter_reading) AS meter_reading
+    FROM meter_readings WHERE building_id IS NOT NULL GROUP BY ALL
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY building_id, meter, "timestamp" ORDER BY received_at) AS place FROM arrivals
+),
+versions AS (
+    SELECT a.* FROM numbered a
+    LEFT JOIN numbered b ON a.building_id = b.building_id AND a.meter = b.meter AND a."timestamp" = b."timestamp" AND a.place = b.place + 1
+    WHERE b.place IS NULL OR a.meter_reading IS DISTINCT FROM b.meter_reading
+)
+SELECT building_id, meter, "timestamp", meter_reading, received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY building_id, meter, "timestamp" ORDER BY received_at) AS valid_to
+FROM versions
+"""

@@ -13,6 +13,7 @@ from wattgrid.operators.cleaning import select_entity
 from wattgrid.operators.imputation import (
     forward_fill_by_key,
     group_means,
+    hidden_value_estimates,
     impute_group_mean,
     impute_group_mean_ffill,
 )
@@ -103,6 +104,27 @@ def weather_fill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weather_fill_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per measure, the error of the gap filling on observed values hidden one at a time.
+
+    Wind direction is compared as a plain number.  A measure without values has NULL errors.
+    """
+    error, n = F.col("estimate") - F.col("value"), F.col("n")
+    tried = hidden_value_estimates(tables.weather_train(spark, data_dir)).groupBy("measure").agg(
+        F.sum("n").alias("n_hidden"),
+        F.sum(F.when(error.isNotNull(), n)).alias("n_estimated"),
+        F.sum(F.abs(error) * n).alias("absolute"),
+        F.sum(error * error * n).alias("squared"),
+    )
+    measures = spark.createDataFrame([(m,) for m in WEATHER_MEASURES], "measure string")
+    return measures.join(tried, "measure", "left").select(
+        "measure",
+        *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("n_hidden", "n_estimated")],
+        (F.col("absolute") / F.col("n_estimated")).alias("mae"),
+        F.sqrt(F.col("squared") / F.col("n_estimated")).alias("rmse"),
+    )
+
+
 def weather_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """(source, site, timestamp) reported more than once, with the number of distinct versions."""
     parts = [

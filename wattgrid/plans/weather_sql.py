@@ -145,3 +145,40 @@ SELECT 'hour' AS grain, hs.p AS period_start, h.v AS mean_air_temperature FROM h
 UNION ALL
 SELECT 'day', ds.p, d.v FROM ds LEFT JOIN d ON ds.p = d.p
 """
+
+WEATHER_FILL_HOLDOUT_ERROR = """
+WITH v AS (
+    UNPIVOT (
+        SELECT site_id, "timestamp" AS ts, day("timestamp") AS d, month("timestamp") AS m,
+               air_temperature::DOUBLE AS air_temperature, cloud_coverage::DOUBLE AS cloud_coverage,
+               dew_temperature::DOUBLE AS dew_temperature, precip_depth_1_hr::DOUBLE AS precip_depth_1_hr,
+               sea_level_pressure::DOUBLE AS sea_level_pressure, wind_direction::DOUBLE AS wind_direction,
+               wind_speed::DOUBLE AS wind_speed
+        FROM weather_train
+    ) ON air_temperature, cloud_coverage, dew_temperature, precip_depth_1_hr, sea_level_pressure, wind_direction, wind_speed
+    INTO NAME measure VALUE value
+),
+instants AS (SELECT DISTINCT measure, site_id, d, m, ts FROM v),
+others AS (
+    SELECT i.measure, i.site_id, i.d, i.m, i.ts, avg(v.value) AS mean
+    FROM instants i LEFT JOIN v ON v.measure = i.measure AND v.site_id = i.site_id AND v.d = i.d AND v.m = i.m AND v.ts <> i.ts
+    GROUP BY ALL
+),
+earlier AS (
+    SELECT measure, site_id, d, m, lag(avg(value)) OVER (PARTITION BY measure ORDER BY site_id, d, m) AS mean
+    FROM v GROUP BY measure, site_id, d, m
+),
+tried AS (
+    SELECT v.measure, v.value,
+           CASE WHEN v.measure IN ('cloud_coverage', 'precip_depth_1_hr', 'sea_level_pressure')
+                THEN coalesce(o.mean, e.mean) ELSE o.mean END AS estimate
+    FROM v JOIN others o USING (measure, site_id, d, m, ts) JOIN earlier e USING (measure, site_id, d, m)
+),
+measures AS (
+    SELECT unnest(['air_temperature', 'cloud_coverage', 'dew_temperature', 'precip_depth_1_hr',
+                   'sea_level_pressure', 'wind_direction', 'wind_speed']) AS measure
+)
+SELECT measure, count(value) AS n_hidden, count(estimate) AS n_estimated,
+       avg(abs(estimate - value)) AS mae, sqrt(avg((estimate - value) ** 2)) AS rmse
+FROM measures LEFT JOIN tried USING (measure) GROUP BY measure
+"""
