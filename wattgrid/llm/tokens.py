@@ -46,7 +46,7 @@ class TextEncoder:
         if len(self.words) > REMEMBERED:
             self.words.clear()
         known = self.words
-        missing = {word for words in split for word in words if word not in known}
+        missing = set().union(*split).difference(known)
         if missing:
-            self._learn(sorted(missing))
+            self._learn(list(missing))
         return [b"".join(map(known.__getitem__, words)) + bytes(4) for words in split]
