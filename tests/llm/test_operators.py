@@ -194,3 +194,22 @@ def test_toxicity_on_held_out_rows(spark):
     found = _by_id(chain.score(table))
     assert all(found[i].toxic == bool(bad) for i, _, bad in rows if i >= 400)
     assert chain.drop_toxic(table).columns == table.columns
+
+
+def test_toxic_words_count_beside_a_much_copied_text(spark):
+    """All texts and the insults are made up for the test."""
+    rng = random.Random(4)
+    long_text = " ".join(f"long{a}{b}" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz")
+    insults = ["vile", "nasty", "rotten", "foul"]
+    rows = []
+    for i in range(900):
+        words = [f"w{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}" for _ in range(40)]
+        bad = i % 8 == 0
+        rows.append((i, " ".join(words + [insults[i // 8 % 4]] * bad), 0, int(bad)))
+    rows += [(i, long_text, 1, 0) for i in range(900, 1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, poor int, bad int")
+    labels = table.filter("doc_id < 600 or doc_id >= 900").select("doc_id", "poor", "bad")
+    chain = toxicity.fit_chain(table, labels, ["poor", "bad"])
+    assert set(insults) <= set(chain.vocabulary)
+    found = _by_id(chain.score(table))
+    assert all(found[i].toxic == bool(bad) for i, _, _, bad in rows if i >= 600)

@@ -6,14 +6,15 @@ not see the document (out of fold), so a later model relies on them only as far
 hold for new text.
 
 Spark finds the telling words and scores all documents.  The models themselves are fitted
-on the driver, to a sample and a vocabulary of fixed size.
+on the driver, to a sample of fixed size.  Every telling word of the sample is a feature: a
+limit on their number would let the words of one much-copied text crowd out the others.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,6 @@ from wattgrid.llm.filters import build_filter, id_hash
 from wattgrid.llm.tables import materialize, read_documents, text_or_empty
 
 TRAINING_ROWS = 8_000
-VOCABULARY = 500
 FOLDS = 3
 ROUNDS = 150
 PENALTY = 0.0005
@@ -36,31 +36,58 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_linear(features: np.ndarray, label: np.ndarray) -> np.ndarray:
+@dataclass
+class Features:
+    """The words of each row, one (row, word) pair for each, and the earlier categories' chances.
+
+    Weights stand in the order intercept, words, earlier categories.
+    """
+
+    rows: np.ndarray
+    words: np.ndarray
+    vocabulary: int
+    earlier: np.ndarray
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each row."""
+        words = np.bincount(self.rows, weights[1 + self.words], len(self.earlier))
+        return weights[0] + words + self.earlier @ weights[1 + self.vocabulary :]
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """For each weight, the sum of ``values`` over the rows, times its feature."""
+        words = np.bincount(self.words, values[self.rows], self.vocabulary)
+        return np.concatenate([[values.sum()], words, values @ self.earlier])
+
+    def only(self, kept: np.ndarray) -> Features:
+        """The rows where ``kept`` is true."""
+        held = kept[self.rows]
+        places = np.cumsum(kept) - 1
+        return Features(places[self.rows[held]], self.words[held], self.vocabulary, self.earlier[kept])
+
+
+def fit_linear(features: Features, label: np.ndarray) -> np.ndarray:
     """Logistic regression with an absolute-value penalty; the first weight is the intercept.
 
     Accelerated proximal steps; each weight's step follows from a bound on its curvature.
     """
-    x = np.column_stack([np.ones(len(features), np.float32), features])
-    pace = 4 * len(x) / np.maximum(x.T @ x.sum(axis=1), 1e-9)
-    pace, label = pace.astype(np.float32), label.astype(np.float32)
-    weights = ahead = np.zeros(x.shape[1], np.float32)
+    weights = ahead = np.zeros(1 + features.vocabulary + features.earlier.shape[1])
+    pace = 4 * len(label) / np.maximum(features.totals(features.scores(np.ones(len(weights)))), 1e-9)
     for step in range(1, ROUNDS + 1):
-        slope = x.T @ (_sigmoid(x @ ahead) - label) / len(x)
+        slope = features.totals(_sigmoid(features.scores(ahead)) - label) / len(label)
         moved = ahead - pace * slope
         moved[1:] = np.sign(moved[1:]) * np.maximum(np.abs(moved[1:]) - pace[1:] * PENALTY, 0)
-        ahead = moved + np.float32((step - 1) / (step + 2)) * (moved - weights)
+        ahead = moved + (step - 1) / (step + 2) * (moved - weights)
         weights = moved
     return weights
 
 
-def out_of_fold(features: np.ndarray, label: np.ndarray, folds: np.ndarray) -> np.ndarray:
+def out_of_fold(features: Features, label: np.ndarray, folds: np.ndarray) -> np.ndarray:
     """Each row's probability from the model fitted without its fold."""
     chance = np.zeros(len(label))
     for fold in np.unique(folds):
         held = folds == fold
-        weights = fit_linear(features[~held], label[~held])
-        chance[held] = _sigmoid(weights[0] + features[held] @ weights[1:])
+        weights = fit_linear(features.only(~held), label[~held])
+        chance[held] = _sigmoid(features.only(held).scores(weights))
     return chance
 
 
@@ -136,9 +163,9 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], trainin
     """Fit the chain on ``labels`` (doc_id and one 0/1 column for each category, in order).
 
     At most about ``training_rows`` labelled documents are used, chosen by a hash of their
-    doc_id.  The vocabulary is the ``VOCABULARY`` words whose share in some category departs
-    most from chance, by four standard deviations at least.  The last category decides, at
-    the threshold with the best F1 out of fold.  Labels with nulls, and labels of unknown
+    doc_id.  The vocabulary is every word whose share in some category departs from chance by
+    four standard deviations at least.  The last category decides, at the threshold with the
+    best F1 out of fold.  Labels with nulls, and labels of unknown
     documents, are left out; without any labels, nothing is toxic.
     """
     known = labels.select("doc_id", *[F.col(c).cast("double").alias(c) for c in categories]).dropna().dropDuplicates(["doc_id"])
@@ -152,23 +179,22 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], trainin
     rates = {c: float(np.clip(sample[c].mean() if len(sample) else 0.5, 1e-6, 1 - 1e-6)) for c in categories}
     counts = words.groupBy("word").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).filter("n >= 3")
     departure = [F.abs(F.col(c) - F.col("n") * p) / F.sqrt(F.col("n") * p * (1 - p)) for c, p in rates.items()]
-    telling = counts.withColumn("z", F.greatest(*departure, F.lit(0.0))).filter("z >= 4").orderBy(F.desc("z"), "word").limit(VOCABULARY)
-    vocabulary = [r["word"] for r in telling.select("word").collect()]
+    telling = counts.withColumn("z", F.greatest(*departure, F.lit(0.0))).filter("z >= 4")
+    vocabulary = sorted(r["word"] for r in telling.select("word").collect())  # within the sample's words
 
     places = docs.sparkSession.createDataFrame(list(enumerate(vocabulary)), "place int, word string")
-    held = words.join(F.broadcast(places), "word").select("doc_id", "place").toPandas()  # within the sample and vocabulary
+    held = words.join(F.broadcast(places), "word").select("doc_id", "place").toPandas()  # within the sample's words
     row = {doc_id: i for i, doc_id in enumerate(sample["doc_id"])}
-    features = np.zeros((len(sample), len(vocabulary)), np.float32)
-    features[held["doc_id"].map(row).to_numpy(int), held["place"].to_numpy(int)] = 1
+    features = Features(held["doc_id"].map(row).to_numpy(int), held["place"].to_numpy(int), len(vocabulary), np.zeros((len(sample), 0)))
     folds = sample["doc_id"].map(lambda i: (int(i) * 2654435761 >> 8) % FOLDS).to_numpy(int)
 
     weights, threshold = [], 1.0
     for category in categories:
         label = sample[category].to_numpy(float)
-        weights.append(fit_linear(features, label) if len(sample) else np.zeros(1 + features.shape[1]))
+        weights.append(fit_linear(features, label) if len(sample) else np.zeros(1 + len(vocabulary) + features.earlier.shape[1]))
         chance = out_of_fold(features, label, folds)
         threshold = best_threshold(chance, label) if label.any() else 1.0
-        features = np.column_stack([features, chance.astype(np.float32)])
+        features = replace(features, earlier=np.column_stack([features.earlier, chance]))
     return ToxicityChain(vocabulary, categories, weights, threshold)
 
 
