@@ -5,6 +5,10 @@ weight; a rack's draw is the least of its shards' and a region's the least of it
 The document descends to the region, rack and shard that drew least, so each level is chosen
 in proportion to the weights below it.  A changed weight changes one shard's draws only:
 documents move into or out of that shard, and no others move.
+
+The result is that of weighted rendezvous hashing over all shards, however they are grouped.
+Draws of each level's own, by summed weights, would break the rule on moves: a rack that
+gains weight gains documents for all its shards.
 """
 
 from __future__ import annotations
