@@ -213,3 +213,12 @@ def test_toxic_words_count_beside_a_much_copied_text(spark):
     assert set(insults) <= set(chain.vocabulary)
     found = _by_id(chain.score(table))
     assert all(found[i].toxic == bool(bad) for i, _, _, bad in rows if i >= 600)
+
+
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    rng = random.Random(6)
+    one, two, three = ([f"w{rng.randrange(4000)}" for _ in range(200)] for _ in range(3))
+    edited = lambda words: " ".join([*words[:-1], "new"])
+    rows = [(5, " ".join(one)), (5, " ".join(two)), (5, " ".join(three)), (1, edited(one)), (7, edited(two)), (3, " ".join(three)), (9, "alone")]
+    found = near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (3, 1), (5, 1), (5, 1), (5, 1), (7, 1), (9, 9)]

@@ -30,6 +30,11 @@ BANDS, BAND_ROWS = 20, 5
 BLOCK = 400
 
 
+def _set_key(items: np.ndarray) -> bytes | None:
+    """Equal for equal shingle sets; None for the empty one."""
+    return np.array([mix(items).sum(), np.bitwise_xor.reduce(items), len(items)], np.uint64).tobytes() if len(items) else None
+
+
 def _document_shingles(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
     for row, data, bounds in text_chunks(batch.column("text")):
         words, cuts = word_hashes(data, bounds, lower=True)
@@ -65,11 +70,10 @@ def signatures(docs: DataFrame, size: int = SHINGLE_WORDS, bands: int = BANDS, r
             counts, keys, out = [], [], []
             for _, items in _document_shingles(batch, size):
                 counts.append(len(items))
+                keys.append(_set_key(items))
                 if not len(items):
-                    keys.append(None)
                     out.append(None)
                     continue
-                keys.append(np.array([mix(items).sum(), np.bitwise_xor.reduce(items), len(items)], np.uint64).tobytes())
                 low = circulant_signature(items, bands * rows).reshape(bands, rows).astype(np.uint64)
                 out.append(mix((low * salt).sum(axis=1)).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(out, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_key", "bands"])
@@ -78,7 +82,7 @@ def signatures(docs: DataFrame, size: int = SHINGLE_WORDS, bands: int = BANDS, r
 
 
 def shingle_sets(docs: DataFrame, size: int, wanted: KeyFilter) -> DataFrame:
-    """doc_id and its distinct shingles, as sorted 64-bit integers in one binary value.
+    """set_key of each text and its distinct shingles, as sorted 64-bit integers in one binary value.
 
     Only for documents that ``wanted`` may hold.
     """
@@ -86,10 +90,11 @@ def shingle_sets(docs: DataFrame, size: int, wanted: KeyFilter) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(wanted.holds(batch.column("hash").to_numpy())))
-            sets = pa.array([items.tobytes() for _, items in _document_shingles(batch, size)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["doc_id", "items"])
+            found = [(_set_key(items), items.tobytes()) for _, items in _document_shingles(batch, size)]
+            keys, sets = (pa.array([pair[i] for pair in found], pa.binary()) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([keys, sets], ["set_key", "items"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text", id_hash().alias("hash")).mapInArrow(cut, "doc_id long, items binary")
+    return docs.select("text", id_hash().alias("hash")).mapInArrow(cut, "set_key binary, items binary")
 
 
 def _forest(linked: np.ndarray) -> np.ndarray:
@@ -155,8 +160,9 @@ def near_groups(docs: DataFrame, percent: int = 85, size: int = SHINGLE_WORDS, b
     Two documents are linked when their sets of ``size``-word shingles share at least
     ``percent`` hundredths of their union.  component_id is the smallest doc_id reachable
     over links, and that document is kept.  A text of fewer words is one shingle; texts
-    without words, and null texts, have no links.  Rows that repeat a doc_id get equal
-    answers; rows without one get a null component and are kept.  Other columns are ignored.
+    without words, and null texts, have no links.  Rows that repeat a doc_id are one document
+    with the links of all its texts; rows without one get a null component and are kept.
+    Other columns are ignored.
 
     Two documents at the similarity limit share no band with probability
     ``(1 - (percent / 100) ** rows) ** bands``, under 1 in 100,000 for the defaults.
@@ -167,21 +173,21 @@ def near_groups(docs: DataFrame, percent: int = 85, size: int = SHINGLE_WORDS, b
     sets = known.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     sets = materialize(sets)
 
-    places = sets.select("first_id", F.explode("bands").alias("bucket"))
-    buckets = places.groupBy("bucket").agg(F.min("first_id").alias("center"), F.count("*").alias("members")).filter("members > 1")
+    places = sets.select(F.xxhash64("set_key").alias("node"), F.col("first_id").alias("doc_id"), F.explode("bands").alias("bucket"))
+    buckets = places.groupBy("bucket").agg(F.min("node").alias("center"), F.count("*").alias("members")).filter("members > 1")
     met = materialize(join_met(places, materialize(buckets), total))
     gathered = met.groupBy("center").count().withColumn("blocks", F.ceil(F.col("count") / BLOCK))
     met = met.join(gathered.select("center", "blocks"), "center")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     met = met.withColumn("own", own).withColumn("other", other)
-    met = met.select("center", "doc_id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    met = met.select("center", "node", "doc_id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
 
     ids = materialize(met.select("doc_id").distinct())
     wanted = build_filter(ids.select(id_hash()), ids.count())
-    items = shingle_sets(docs, size, wanted).dropDuplicates(["doc_id"])
-    links = confirmed_links(met.join(items, "doc_id"), percent)
-    found = smallest_reachable(links).select(F.col("node").alias("first_id"), "component")
+    items = shingle_sets(docs, size, wanted).select(F.xxhash64("set_key").alias("node"), "items").dropDuplicates(["node"])
+    links = confirmed_links(met.join(items, "node").drop("node"), percent)
+    found = smallest_reachable(links.unionByName(links_of_repeats(known, sets))).select(F.col("node").alias("first_id"), "component")
 
     groups = sets.select("set_key", "first_id", "copies").join(found, "first_id", "left")
     groups = materialize(groups.select("set_key", "copies", F.coalesce("component", "first_id").alias("component_id")).filter("copies > 1 or component_id != first_id"))
@@ -191,10 +197,18 @@ def near_groups(docs: DataFrame, percent: int = 85, size: int = SHINGLE_WORDS, b
     return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def links_of_repeats(known: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) from each doc_id with several sets to the first document of each of them."""
+    key = F.xxhash64("set_key")
+    repeated = known.groupBy("doc_id").agg(F.min(key).alias("low"), F.max(key).alias("high")).filter("low != high")
+    rows = known.select("doc_id", "set_key").join(materialize(repeated.select("doc_id")), "doc_id").distinct()
+    return rows.join(sets.select("set_key", "first_id"), "set_key").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+
+
 def join_met(places: DataFrame, buckets: DataFrame, total: int) -> DataFrame:
-    """Distinct (center, doc_id): every member of a bucket with the bucket's smallest member."""
-    met = join_groups(places.withColumnRenamed("first_id", "doc_id"), buckets, "bucket", "members", total)
-    return met.filter("center is not null").select("center", "doc_id").distinct()
+    """Distinct (center, node, doc_id): every set of a bucket with the bucket's smallest one."""
+    met = join_groups(places, buckets, "bucket", "members", total)
+    return met.filter("center is not null").select("center", "node", "doc_id").distinct()
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
