@@ -11,21 +11,25 @@ from wattgrid.llm.tables import materialize
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For every node of ``links`` (a, b): ``node`` and ``component``, the smallest node it reaches.
 
-    Every round moves each node to its smallest neighbour and redraws the links between
-    the nodes that are left.  The smallest node of a component never moves, so it is the
-    one that remains.  The links shrink by at least half a round; each round is written.
+    Every round moves each node to the one with the smallest hash among itself and its
+    neighbours, and redraws the links between the nodes that are left.  Hashes are seeded anew
+    each round, so that the nodes about halve in chains too, whatever the order of their ids.
+    Each round is written; the moves are then followed from the last round back to the first.
     """
-    both = lambda e: e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
     links = materialize(links.filter("a != b").select("a", "b").distinct())
-    nodes = None
+    rounds: list[DataFrame] = []
     while not links.isEmpty():
-        moves = materialize(both(links).groupBy("a").agg(F.least("a", F.min("b")).alias("to")))
-        if nodes is None:
-            nodes = moves.select(F.col("a").alias("node"), F.col("to").alias("component"))
-        else:
-            moved = moves.select(F.col("a").alias("component"), "to")
-            nodes = nodes.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
-        nodes = materialize(nodes)
+        rank = lambda node: F.struct(F.xxhash64(F.lit(len(rounds)), node).alias("hash"), F.col(node).alias("to"))
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        moves = materialize(both.groupBy("a").agg(F.min(rank("b")).alias("best")).select("a", F.least("best", rank("a"))["to"].alias("to")))
+        rounds.append(moves)
         links = links.join(moves, "a").select(F.col("to").alias("x"), F.col("b").alias("a")).join(moves, "a")
         links = materialize(links.select(F.least("x", "to").alias("a"), F.greatest("x", "to").alias("b")).filter("a != b").distinct())
-    return nodes if nodes is not None else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    if not rounds:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    last = rounds[-1]
+    for moves in reversed(rounds[:-1]):
+        later = last.select(F.col("a").alias("to"), F.col("to").alias("end"))
+        last = moves.join(later, "to", "left").select("a", F.coalesce("end", "to").alias("to"))
+    last = materialize(last)
+    return last.join(last.groupBy("to").agg(F.min("a").alias("component")), "to").select(F.col("a").alias("node"), "component")
