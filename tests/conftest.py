@@ -15,6 +15,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
+        .config("spark.wattgrid.modelPreset", "compact")
     )
     for k, v in SESSION_DEFAULTS.items():
         builder = builder.config(k, v)

@@ -6,13 +6,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import assert_same, duck
+from wattgrid.models import tuning, tuning_sql
+from wattgrid.models.growth import Growth
 from wattgrid.plans import modeling, readings
 from wattgrid.sources import tables
 
 
 @pytest.fixture(scope="module")
-def small(spark, data_root):
-    spark.conf.set(modeling.PRESET_KEY, "compact")
+def small(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
@@ -63,3 +65,64 @@ def test_holdout_model_beats_constant_and_decomposes(spark, small):
     assert sum(r.n for r in seasons) == ev.n_holdout
     mse = sum(r.n * r.rmsle**2 for r in seasons) / ev.n_holdout
     assert math.isclose(mse, ev.rmsle**2, rel_tol=1e-6)
+
+
+@pytest.fixture
+def fitted(monkeypatch):
+    """Counts the trees that are fitted while a test runs."""
+    counts = []
+    grow = Growth.grow
+    monkeypatch.setattr(Growth, "grow", lambda self, rounds: counts.append(sum(rounds.values())) or grow(self, rounds))
+    return counts
+
+
+def test_candidates_equal_sql(spark, data_root):
+    con = duck(os.path.join(data_root, "odd"))
+    values = {"seed": 7, "trial": 3, "many": 50}
+    sql = tuning_sql.SEARCH_CANDIDATES
+    for name, value in values.items():
+        sql = sql.replace(f"${name}", str(value))
+    drawn = tuning.search_candidates(spark, 7, 3, 50)
+    assert_same(drawn, con, sql, rel=1e-12)
+    for name, (low, high) in tuning.SEARCH_SPACE.items():
+        found = [r[name] for r in drawn.collect()]
+        assert low <= min(found) < max(found) <= high
+
+
+def test_stopped_search_goes_on_and_longer_budgets_continue(spark, data_root, fitted):
+    data_dir = os.path.join(data_root, "sf0.001")
+    whole = tuning.SearchSettings(init_points=2, guided_points=2, n_candidates=64, seed=5)
+    trials = modeling.run_search(spark, data_dir, 400, whole)
+    assert [t["trial"] for t in trials] == [0, 1, 2, 3] and sum(t["is_best"] for t in trials) == 1
+    assert len({tuple(t["point"].values()) for t in trials}) == 4
+    fitted.clear()
+    assert modeling.run_search(spark, data_dir, 400, whole) == trials and not fitted
+    # Longer budget: the starting points' four rounds are there already, two more are fitted.
+    starts = tuning.SearchSettings(init_points=2, guided_points=0, n_candidates=64, seed=5)
+    longer = modeling.run_search(spark, data_dir, 600, starts)
+    assert [t["point"] for t in longer] == [t["point"] for t in trials[:2]]
+    assert sum(fitted) <= 2 * 3 * 2
+
+
+def test_search_resumes_after_a_stop(spark, data_root, monkeypatch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    settings = tuning.SearchSettings(init_points=2, guided_points=2, n_candidates=64, seed=6)
+    propose = modeling.propose
+    monkeypatch.setattr(modeling, "propose", lambda *args: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        modeling.run_search(spark, data_dir, 300, settings)
+    monkeypatch.setattr(modeling, "propose", propose)
+    resumed = modeling.run_search(spark, data_dir, 300, settings)
+    drawn = [tuning.starting_point(spark, settings, t) for t in range(2)]
+    assert [t["point"] for t in resumed[:2]] == drawn
+    assert resumed[2]["point"] == propose(spark, [(t["point"], t["rmse"]) for t in resumed[:2]], settings)
+
+
+def test_sweep_writes_the_best_trial_of_each_budget(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = modeling.sweep(spark, data_dir, budgets=(200, 300)).orderBy("iteration").collect()
+    assert [r.iteration for r in rows] == [200, 300] and all(r.rmse > 0 and r.fold == 3 for r in rows)
+    best = next(t for t in modeling.run_search(spark, data_dir, 200) if t["is_best"])
+    assert rows[0].rmse == best["rmse"] and rows[0].num_leaves == best["params"].num_leaves
+    curve = modeling.cv_objective(spark, data_dir, best["point"], 200)
+    assert curve.agg(F.min("mean_rmse")).first()[0] == pytest.approx(best["rmse"], rel=1e-9)

@@ -1,13 +1,15 @@
 """Model properties on a planted label the tests build: the fit beats a constant,
 ranks the planted features first, stops by patience and scores every row once."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
-from wattgrid.models.boosting import BoostingParams, fit_early_stopped, patience_stop
-from wattgrid.models.features import fit_features
-from wattgrid.models.tuning import SearchSettings, propose, random_points
-from wattgrid.plans.modeling import cv_curve
+from wattgrid.models.boosting import BoostingParams, patience_stop
+from wattgrid.models.features import fit_fold_features
+from wattgrid.models.growth import Growth
+from wattgrid.models.tuning import SEARCH_SPACE, SearchSettings, propose, starting_point
 
 
 def test_patience_rule():
@@ -15,12 +17,6 @@ def test_patience_rule():
     assert patience_stop([3, 2, 1], 2) == (3, None)
 
 
-def test_objective_is_minimum_of_mean_curve():
-    curves = [(3, 1, 2), (3, 4, 2)]
-    mean = [sum(c[r] for c in curves) / 2 for r in range(3)]
-    assert min(mean) == 2 and mean.index(min(mean)) + 1 == 3
-
-
 @pytest.fixture(scope="module")
 def planted(spark):
     # Made-up training rows: the label depends on meter and working hours only.
@@ -30,58 +26,71 @@ def planted(spark):
         (F.col("id") % 7).cast("int").alias("weekday"),
         ((F.col("id") * 7919) % 1000 / 100.0).alias("noise_feature"),
         (F.col("id") % 3).cast("int").alias("fold"),
+        (F.col("id") % 50).alias("building_id"),
     )
     label = 0.5 * F.col("meter") + F.when((F.col("hour") >= 8) & (F.col("hour") <= 17), 1.0).otherwise(0.0)
     return base.withColumn("label", label + F.sin(F.col("noise_feature")) * 0.01)
 
 
-def test_fit_beats_constant_and_ranks_planted_features(spark, planted):
-    tr = fit_features(planted, features=["meter", "hour", "weekday", "noise_feature"], categorical=["meter", "weekday"])
-    vec = tr.transform(planted, keep=["fold", "label"]).checkpoint(eager=True)
-    params = BoostingParams(max_rounds=12, patience=3, learning_rate=0.3, num_leaves=None, max_depth=4, feature_fraction=1.0, lambda_l2=None)
-    res = fit_early_stopped(vec.filter("fold != 0"), vec.filter("fold = 0"), params, tr.spec.max_bins)
-    std = planted.agg(F.stddev_pop("label")).first()[0]
-    assert res.best_valid_rmse < 0.5 * std
-    assert all(b <= a + 1e-9 for a, b in zip(res.train_rmse, res.train_rmse[1:]))
-    assert 1 <= res.best_round <= res.rounds_grown <= 12
-    imp = dict(zip(tr.feature_names(), res.model.featureImportances.toArray()))
-    assert max(imp, key=imp.get) in ("meter", "hour")
-    scored = res.model.transform(vec)
-    assert scored.count() == vec.count()
-
-
-def test_cv_curve_patience(spark, planted):
-    tr = fit_features(planted, features=["meter", "hour"], categorical=["meter"])
-    vec = tr.transform(planted, keep=["fold", "label"]).checkpoint(eager=True)
-    params = BoostingParams(max_rounds=6, patience=2, learning_rate=0.5, num_leaves=None, max_depth=3, feature_fraction=1.0, lambda_l2=None)
-    curve = cv_curve(vec, tr, params, 3, 3)
-    assert 1 <= len(curve) <= 6 and all(c > 0 for c in curve)
-
-
-def test_guided_proposal_is_new_and_in_range():
-    import numpy as np
-
-    rng = np.random.default_rng(0)
-    done = [(p, float(i)) for i, p in enumerate(random_points(3, rng))]
-    nxt = propose(done, rng, SearchSettings(n_candidates=256))
-    from wattgrid.models.tuning import SEARCH_SPACE
-
-    assert all(SEARCH_SPACE[k][0] <= v <= SEARCH_SPACE[k][1] for k, v in nxt.items())
-    assert all(any(abs(nxt[k] - p[k]) > 1e-12 for k in nxt) for p, _ in done)
-
-
-def test_best_round_scores_equal_a_refit(spark, planted):
-    from wattgrid.models.boosting import predict_at_round, regressor
-
-    tr = fit_features(planted, features=["meter", "hour", "weekday", "noise_feature"], categorical=["meter", "weekday"])
-    vec = tr.transform(planted, keep=["fold", "label"]).checkpoint(eager=True)
-    params = BoostingParams(max_rounds=8, patience=None, learning_rate=0.3, num_leaves=None, max_depth=3, feature_fraction=0.85, lambda_l2=None, seed=5)
-    train = vec.filter("fold != 0")
-    full = regressor(params, tr.spec.max_bins, 8).fit(train)
-    short = regressor(params, tr.spec.max_bins, 5).fit(train)
-    a = predict_at_round(full, 5, vec, "a").select("a")
-    b = short.transform(vec).select("prediction")
-    rows_a = [r.a for r in a.collect()]
-    rows_b = [r.prediction for r in b.collect()]
-    assert len(rows_a) == len(rows_b)
-    assert all(abs(x - y) <= 1e-9 * (1 + abs(y)) for x, y in zip(rows_a, rows_b))
+@pytest.fixture(scope="module")
+def table(planted):
+    path = tempfile.mkdtemp(prefix="wattgrid-features-")
+    features = fit_fold_features(planted, 3, path, ["building_id", "meter", "hour", "weekday", "noise_feature"], ["building_id", "meter", "weekday"])
+    features.transform(planted).select("fold", "label", *features.columns()).coalesce(2).write.parquet(f"{path}/rows")
+    return planted.sparkSession.read.parquet(f"{path}/rows"), features
+
+
+def _growth(table, block=4, root=None, **settings):
+    params = BoostingParams(**{"learning_rate": 0.4, "num_leaves": None, "max_depth": 4, "feature_fraction": 0.85, **settings})
+    rows, features = table
+    return Growth(rows.sparkSession, rows, features, params, root or tempfile.mkdtemp(prefix="wattgrid-growth-"), block)
+
+
+def test_growth_learns_and_stops_by_patience(table, planted):
+    growth = _growth(table)
+    growth.grow_each(40, 3)
+    spread = planted.agg(F.stddev_pop("label")).first()[0]
+    for model in growth.models:
+        best, stop = patience_stop(model.valid_rmse, 3)
+        assert min(model.valid_rmse) < 0.5 * spread
+        assert len(model.trees) == len(model.valid_rmse) <= 40
+        assert len(model.trees) == 40 or len(model.trees) - stop < 4  # at most the rest of a block
+        assert all(b <= a + 1e-9 for a, b in zip(model.train_rmse, model.train_rmse[1:]))
+
+
+def test_resumed_growth_equals_one_run_and_fits_no_round_twice(table):
+    whole = _growth(table)
+    whole.grow_together(6, None)
+    part = _growth(table)
+    part.grow_together(4, None)
+    resumed = _growth(table, root=part.root)
+    curve = resumed.grow_together(6, None)
+    assert resumed.fitted == 3 * 2
+    assert curve == pytest.approx(whole.mean_curve(), rel=1e-9) and len(curve) == 6
+    again = _growth(table, root=part.root)
+    assert again.grow_together(5, None) == curve[:5] and again.fitted == 0
+
+
+def test_joint_stop_follows_the_mean_curve(table):
+    growth = _growth(table)
+    growth.models = growth.models[:2]
+    growth.models[0].valid_rmse, growth.models[1].valid_rmse = [3, 1, 2], [3, 4, 2]
+    assert growth.grow_together(3, 1) == [3, 2.5, 2]
+    growth.models[0].valid_rmse, growth.models[1].valid_rmse = [3, 1, 2, 2, 0], [3, 4, 4, 4, 0]
+    assert growth.grow_together(1000, 2) == [3, 2.5, 3, 3]
+    assert growth.fitted == 0
+
+
+def test_unknown_and_null_values_are_scored(table, planted):
+    _, features = table
+    row = planted.limit(1).select(F.lit(None).cast("bigint").alias("building_id"), F.lit(99).alias("meter"), F.lit(None).cast("int").alias("hour"), F.lit(None).cast("int").alias("weekday"), F.lit(None).cast("double").alias("noise_feature"))
+    got = features.transform(row).first()
+    assert got["code_0"] == features.base[0] and got["hour__bin"] == len(features.splits[0]) - 1
+
+
+def test_guided_proposal_is_new_and_in_range(spark):
+    settings = SearchSettings(n_candidates=256)
+    done = [(starting_point(spark, settings, t), float(t)) for t in range(3)]
+    found = propose(spark, done, settings)
+    assert all(SEARCH_SPACE[k][0] <= v <= SEARCH_SPACE[k][1] for k, v in found.items())
+    assert all(any(abs(found[k] - p[k]) > 1e-12 for k in found) for p, _ in done)

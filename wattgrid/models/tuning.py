@@ -1,9 +1,9 @@
-"""Hyper-parameter search: a bounded space, seeded draws and a Gaussian-process
+"""Hyper-parameter search: a bounded space, points drawn by hashes, and a Gaussian-process
 surrogate ranked by an upper confidence bound.
 
-The expensive part of a trial is its cross-validation, which runs on Spark.  The
-surrogate sees only the handful of finished trials (points and scores), a few
-NumPy solves on the driver.
+The expensive part of a trial is its cross-validation, which runs on Spark.  The surrogate
+sees only the handful of finished trials (points and scores) and a fixed number of
+candidates, a few NumPy solves on the driver.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattgrid.models.boosting import BoostingParams
 
@@ -69,15 +71,24 @@ def _unit(points: np.ndarray) -> np.ndarray:
     return (points - lo) / (hi - lo)
 
 
-def _from_unit(u: np.ndarray) -> np.ndarray:
-    lo = np.array([SEARCH_SPACE[k][0] for k in PARAM_ORDER])
-    hi = np.array([SEARCH_SPACE[k][1] for k in PARAM_ORDER])
-    return lo + u * (hi - lo)
+def search_candidates(spark: SparkSession, seed: int, trial: int, many: int) -> DataFrame:
+    """``candidate`` and one column per setting: points drawn evenly from the search space.
+
+    Each value follows from the MD5 of seed, trial, candidate and setting alone, so the points
+    are the same however Spark deals the rows.
+    """
+    def draw(name: str):
+        digest = F.md5(F.concat_ws(":", F.lit(seed), F.lit(trial), F.col("candidate"), F.lit(name)).cast("binary"))
+        low, high = SEARCH_SPACE[name]
+        share = F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") / F.lit(2.0**52)
+        return (F.lit(low) + share * F.lit(high - low)).alias(name)
+
+    return spark.range(many).select(F.col("id").alias("candidate")).select("candidate", *[draw(name) for name in PARAM_ORDER])
 
 
-def random_points(n: int, rng: np.random.Generator) -> list[dict]:
-    u = rng.random((n, len(PARAM_ORDER)))
-    return [dict(zip(PARAM_ORDER, row)) for row in _from_unit(u)]
+def starting_point(spark: SparkSession, s: SearchSettings, trial: int) -> dict:
+    """The point of a trial that no earlier one guides."""
+    return search_candidates(spark, s.seed, trial, 1).drop("candidate").first().asDict()
 
 
 def _kernel(a: np.ndarray, b: np.ndarray, length_scale: float) -> np.ndarray:
@@ -85,7 +96,7 @@ def _kernel(a: np.ndarray, b: np.ndarray, length_scale: float) -> np.ndarray:
     return np.exp(-0.5 * d2 / length_scale**2)
 
 
-def propose(done: list[tuple[dict, float]], rng: np.random.Generator, s: SearchSettings) -> dict:
+def propose(spark: SparkSession, done: list[tuple[dict, float]], s: SearchSettings) -> dict:
     """The candidate with the highest upper confidence bound of -rmse under a GP
     fitted to the finished trials; never a point already tried."""
     x = _unit(np.array([[p[k] for k in PARAM_ORDER] for p, _ in done]))
@@ -95,7 +106,8 @@ def propose(done: list[tuple[dict, float]], rng: np.random.Generator, s: SearchS
     k = _kernel(x, x, s.length_scale) + s.noise * np.eye(len(x))
     chol = np.linalg.cholesky(k)
     alpha = np.linalg.solve(chol.T, np.linalg.solve(chol, z))
-    cand = rng.random((s.n_candidates, len(PARAM_ORDER)))
+    drawn = search_candidates(spark, s.seed, len(done), s.n_candidates).orderBy("candidate").toPandas()  # a fixed number
+    cand = _unit(drawn[list(PARAM_ORDER)].to_numpy(float))
     ks = _kernel(cand, x, s.length_scale)
     mean = ks @ alpha
     v = np.linalg.solve(chol, ks.T)
@@ -103,5 +115,5 @@ def propose(done: list[tuple[dict, float]], rng: np.random.Generator, s: SearchS
     ucb = mean + s.kappa * np.sqrt(var)
     for i in np.argsort(-ucb):
         if not np.any(np.all(np.isclose(cand[i], x), axis=1)):
-            return dict(zip(PARAM_ORDER, _from_unit(cand[i])))
-    return dict(zip(PARAM_ORDER, _from_unit(cand[0])))
+            return {name: float(drawn[name][i]) for name in PARAM_ORDER}
+    raise ValueError("every candidate has been tried")

@@ -1,16 +1,15 @@
 """Model jobs: fold ensemble, curves, scoring, importance, holdout evaluation,
 cross-validated tuning and the end-to-end forecast.
 
-Training inputs are vectorised once and checkpointed to the shared folder, so
-every fit and refit sees identical partitions and a lost executor recomputes
-nothing upstream.  Fold fits run concurrently (Spark schedules jobs from several
-threads).  Fitted ensembles are saved under the work folder and reused by the
-jobs that score or explain them.
-
-Settings come in presets: ``reference`` (the project's settings: up to 1,000
-rounds, patience 50, learning rate 0.05, 1,280 leaves) and ``compact`` (few
-shallow rounds for a quick turnaround).  The session setting
-``spark.wattgrid.modelPreset`` picks the default; ``compact`` when unset.
+The labelled training rows are written once, in folds and in the form the models learn from,
+to the shared folder.  Models grow over that table in blocks of rounds and keep what they
+have grown, so a stopped fit or search goes on where it was, and a longer budget continues
+the curves of a shorter one.  Fitted ensembles are reused by the jobs that score or explain
+them.
+
+Settings come in presets: ``reference`` (up to 1,000 rounds, patience 50, learning rate
+0.05, 1,280 leaves) and ``compact`` (few shallow rounds for a quick turnaround).  The session
+setting ``spark.wattgrid.modelPreset`` picks one; ``reference`` when unset.
 """
 
 from __future__ import annotations
@@ -18,19 +17,18 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattgrid.config import DEFAULT_CONFIG, ProjectConfig
-from wattgrid.models.boosting import BoostingParams, FitResult, fit_early_stopped, patience_stop, predict_at_round, regressor, rmse_curve
-from wattgrid.models.features import FeatureSpec, FeatureTransform, fit_features
-from wattgrid.models.tuning import SearchSettings, propose, random_points, to_params
+from wattgrid.models.boosting import BoostingParams, patience_stop, regressor
+from wattgrid.models.features import FoldFeatures, fit_features, fit_fold_features
+from wattgrid.models.growth import Growth, weighted_trees
+from wattgrid.models.tuning import SearchSettings, propose, starting_point, to_params
 from wattgrid.operators.common import ntz_literal
 from wattgrid.plans import preparation as prep
 from wattgrid.plans.features import with_contiguous_folds, with_shuffled_folds
@@ -40,7 +38,9 @@ from wattgrid.sources.schemas import PREDICTIONS, TUNING_RESULTS
 
 PRESET_KEY = "spark.wattgrid.modelPreset"
 # Part of every saved-model key, so models saved by an older layout are not reused.
-MODEL_LAYOUT = 2
+MODEL_LAYOUT = 3
+# Training rows per task: fewer would mostly shuffle tree statistics.
+ROWS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,6 @@ class TrainingPreset:
     budgets: tuple[int, ...] = (1000, 1500, 2000)
     round_scale: float = 1.0
     depth_cap: int | None = None
-    parallelism: int = 3
 
     def budget_rounds(self, budget: int) -> int:
         return max(2, int(round(budget * self.round_scale)))
@@ -97,37 +96,55 @@ def _session_key(spark: SparkSession, *parts) -> str:
 
 
 @dataclass
-class FoldEnsemble:
-    transform: FeatureTransform
-    models: list[GBTRegressionModel]
-    fits: list[dict]
-    path: str
+class FoldTable:
+    """The labelled training rows in folds, as the fold models learn from them."""
 
-    @property
-    def best_rounds(self) -> list[int]:
-        return [f["best_round"] for f in self.fits]
+    rows: DataFrame
+    features: FoldFeatures
+    counts: list[int]
+    root: str
 
+    def growth(self, params: BoostingParams) -> Growth:
+        """Models with these settings over this table, with all the rounds grown earlier."""
+        settings = {k: v for k, v in params.as_dict().items() if k not in ("max_rounds", "patience", "lambda_l1", "lambda_l2")}
+        return Growth(self.rows.sparkSession, self.rows, self.features, params, os.path.join(self.root, "growth", _key(settings)))
 
-_ENSEMBLES: dict[str, FoldEnsemble] = {}
 
+def fold_table(spark: SparkSession, data_dir: str, cfg: ProjectConfig = DEFAULT_CONFIG, shuffled: bool = False) -> FoldTable:
+    """Write the training rows in contiguous or shuffled folds, or find them written."""
+    root = os.path.join(work_dir(spark), "models", "folds", _key(_data_key(spark, data_dir), cfg, shuffled))
+    done = sinks.latest_run(spark, root)
+    if done is None:
+        training = prep.training_table(spark, data_dir, cfg)
+        assigned = prep.label_rows(with_shuffled_folds(training, cfg) if shuffled else with_contiguous_folds(training, cfg))
+        path = sinks.new_run_path(root)
+        features = fit_fold_features(assigned, cfg.n_folds, path)
+        counts = {r["fold"]: r["count"] for r in assigned.groupBy("fold").count().collect()}
+        tasks = max(1, sum(counts.values()) // ROWS_PER_TASK)
+        features.transform(assigned).select("fold", "label", *features.columns()).coalesce(tasks).write.parquet(os.path.join(path, "rows"))
+        info = {"features": features.to_dict(), "counts": [counts.get(f, 0) for f in range(cfg.n_folds)]}
+        sinks.record_run(spark, root, "folds", path, info)
+        done = sinks.latest_run(spark, root)
+    info = json.loads(done["info"])
+    return FoldTable(spark.read.parquet(os.path.join(done["path"], "rows")), FoldFeatures(**info["features"]), info["counts"], root)
 
-def _vectorised_folds(spark: SparkSession, data_dir: str, cfg: ProjectConfig, shuffled: bool) -> tuple[DataFrame, FeatureTransform]:
-    training = prep.training_table(spark, data_dir, cfg)
-    assigned = with_shuffled_folds(training, cfg) if shuffled else with_contiguous_folds(training, cfg)
-    labelled = prep.label_rows(assigned)
-    transform = fit_features(labelled)
-    vec = transform.transform(labelled, keep=["fold", "label"]).checkpoint(eager=True)
-    return vec, transform
 
+@dataclass
+class FoldEnsemble:
+    """One model per fold, each with its trees up to its best round."""
 
-def _fit_folds(vec: DataFrame, params: BoostingParams, max_bins: int, k: int, parallelism: int) -> list[FitResult]:
-    def one(f: int) -> FitResult:
-        train = vec.filter(F.col("fold") != f)
-        valid = vec.filter(F.col("fold") == f)
-        return fit_early_stopped(train, valid, params, max_bins)
+    features: FoldFeatures
+    models: list[GBTRegressionModel]
+    fits: list[dict]
+    path: str
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(one, range(k)))
+    def scores(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """The columns ``keep`` and each model's log-scale score, ``p0`` and so on, in one pass."""
+        out = self.features.transform(rows)
+        for f, model in enumerate(self.models):
+            out = self.features.assembler(f, f"features_{f}").transform(out)
+            out = model.setFeaturesCol(f"features_{f}").setPredictionCol(f"trees_{f}").transform(out)
+        return out.select(*keep, *[(F.col(f"trees_{f}") + base).alias(f"p{f}") for f, base in enumerate(self.features.base)])
 
 
 def fit_fold_ensemble(
@@ -139,53 +156,38 @@ def fit_fold_ensemble(
 ) -> FoldEnsemble:
     """One early-stopped model per contiguous fold, validated on its own block.
 
-    The ensemble is saved under the work folder (models with their best rounds,
-    feature spec, curves and counts) and reloaded when asked for again.
+    The ensemble is saved under the work folder (models up to their best rounds, curves and
+    counts) and loaded when asked for again.
     """
-    preset = preset or session_preset(spark)
-    params = params or preset.ensemble
+    params = params or (preset or session_preset(spark)).ensemble
     root = os.path.join(work_dir(spark), "models", "fold_ensemble", _key(_data_key(spark, data_dir), params.as_dict(), cfg))
-    held = _session_key(spark, root)
-    if held in _ENSEMBLES:
-        return _ENSEMBLES[held]
     done = sinks.latest_run(spark, root)
-    if done is not None:
-        ens = _load_ensemble(done)
-        _ENSEMBLES[held] = ens
-        return ens
-    vec, transform = _vectorised_folds(spark, data_dir, cfg, shuffled=False)
-    counts = {r["fold"]: r["count"] for r in vec.groupBy("fold").count().collect()}
-    total = sum(counts.values())
-    results = _fit_folds(vec, params, transform.spec.max_bins, cfg.n_folds, preset.parallelism)
-    path = sinks.new_run_path(root)
-    transform.save(path)
-    fits = []
-    for f, res in enumerate(results):
-        res.model.write().save(os.path.join(path, f"fold={f}"))
-        fits.append(
-            {
-                "fold": f,
-                "n_train": total - counts.get(f, 0),
-                "n_valid": counts.get(f, 0),
-                "best_round": res.best_round,
-                "rounds_grown": res.rounds_grown,
-                "best_valid_rmse": res.best_valid_rmse,
-                "train_rmse": res.train_rmse,
-                "valid_rmse": res.valid_rmse,
-            }
-        )
-    info = {"spec": transform.spec.to_json(), "fits": fits, "params": params.as_dict()}
-    sinks.record_run(spark, root, "fold_ensemble", path, info)
-    ens = FoldEnsemble(transform, [r.model for r in results], fits, path)
-    _ENSEMBLES[held] = ens
-    return ens
-
-
-def _load_ensemble(entry: dict) -> FoldEnsemble:
-    info = json.loads(entry["info"])
-    spec = FeatureSpec.from_json(info["spec"])
-    models = [GBTRegressionModel.load(os.path.join(entry["path"], f"fold={f['fold']}")) for f in info["fits"]]
-    return FoldEnsemble(FeatureTransform.load(spec), models, info["fits"], entry["path"])
+    if done is None:
+        table = fold_table(spark, data_dir, cfg)
+        growth = table.growth(params)
+        growth.grow_each(params.max_rounds, params.patience)
+        path = sinks.new_run_path(root)
+        fits = []
+        for f, model in enumerate(growth.models):
+            best, stop = patience_stop(model.valid_rmse[: params.max_rounds], params.patience)
+            grown = stop or min(len(model.trees), params.max_rounds)
+            weighted_trees(spark, model.trees[: max(best, 1)], params.learning_rate).write().save(os.path.join(path, f"fold={f}"))
+            fits.append(
+                {
+                    "fold": f,
+                    "n_train": sum(table.counts) - table.counts[f],
+                    "n_valid": table.counts[f],
+                    "best_round": best,
+                    "best_valid_rmse": model.valid_rmse[best - 1],
+                    "train_rmse": model.train_rmse[:grown],
+                    "valid_rmse": model.valid_rmse[:grown],
+                }
+            )
+        sinks.record_run(spark, root, "fold_ensemble", path, {"features": table.features.to_dict(), "fits": fits})
+        done = sinks.latest_run(spark, root)
+    info = json.loads(done["info"])
+    models = [GBTRegressionModel.load(os.path.join(done["path"], f"fold={f}")) for f in range(len(info["fits"]))]
+    return FoldEnsemble(FoldFeatures(**info["features"]), models, info["fits"], done["path"])
 
 
 def kfold_ensemble_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,14 +211,11 @@ def fold_training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_ensemble(ens: FoldEnsemble, scoring: DataFrame) -> DataFrame:
     """Log-scale score of every scoring row by every fold model, averaged per request.
 
-    All models are applied in one pass over the vectorised rows; the scores are
-    then stacked into (row_id, fold, log_prediction).
+    All models are applied in one pass; the scores are then stacked into (row_id, fold,
+    log_prediction).
     """
-    out = ens.transform.transform(scoring, keep=["row_id"])
-    for f, model in enumerate(ens.models):
-        out = predict_at_round(model, ens.best_rounds[f], out, f"__p{f}")
-    stacked = ", ".join(f"{f}, `__p{f}`" for f in range(len(ens.models)))
-    long = out.selectExpr("row_id", f"stack({len(ens.models)}, {stacked}) AS (fold, log_prediction)")
+    stacked = ", ".join(f"{f}, p{f}" for f in range(len(ens.models)))
+    long = ens.scores(scoring, "row_id").selectExpr("row_id", f"stack({len(ens.models)}, {stacked}) AS (fold, log_prediction)")
     return long.groupBy("row_id", F.col("fold").cast("int").alias("fold")).agg(F.avg("log_prediction").alias("log_prediction"))
 
 
@@ -225,12 +224,9 @@ def forecast_readings(ens: FoldEnsemble, scoring: DataFrame) -> DataFrame:
 
     Each row's reading is the mean of the models' readings, not below zero; logs are never averaged.
     """
-    out = ens.transform.transform(scoring, keep=["row_id"])
-    for f, model in enumerate(ens.models):
-        out = predict_at_round(model, ens.best_rounds[f], out, f"__p{f}")
-    total = sum((F.expm1(f"__p{f}") for f in range(len(ens.models))), F.lit(0.0))
+    total = sum((F.expm1(f"p{f}") for f in range(len(ens.models))), F.lit(0.0))
     reading = F.greatest(total / len(ens.models), F.lit(0.0))
-    return out.select("row_id", reading.alias("r")).groupBy("row_id").agg(F.avg("r").alias("meter_reading"))
+    return ens.scores(scoring, "row_id").select("row_id", reading.alias("r")).groupBy("row_id").agg(F.avg("r").alias("meter_reading"))
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,16 +242,16 @@ def _node_table(spark: SparkSession, model_path: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split counts and gain shares of the eleven features per fold model.
 
-    Read from the saved trees up to each model's best round: every internal node
+    Read from the saved trees, which end at each model's best round: every internal node
     is one split on its feature; its gain is the impurity decrease times the rows
     it saw.
     """
     ens = fit_fold_ensemble(spark, data_dir)
-    names = ens.transform.feature_names()
+    names = ens.features.names()
     index = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "featureIndex INT, feature STRING")
     parts = []
     for f in range(len(ens.models)):
-        nodes = _node_table(spark, os.path.join(ens.path, f"fold={f}")).filter(F.col("treeID") < ens.best_rounds[f])
+        nodes = _node_table(spark, os.path.join(ens.path, f"fold={f}"))
         splits = nodes.filter(F.col("nodeData.leftChild") >= 0).select(
             F.col("nodeData.split.featureIndex").alias("featureIndex"),
             (F.col("nodeData.gain") * F.col("nodeData.rawCount")).alias("g"),
@@ -372,39 +368,6 @@ def holdout_error_by_site_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- tuning
 
-_CV_DATA: dict[str, tuple[DataFrame, FeatureTransform]] = {}
-
-
-def cv_data(spark: SparkSession, data_dir: str, cfg: ProjectConfig = DEFAULT_CONFIG) -> tuple[DataFrame, FeatureTransform]:
-    """Labelled training rows in shuffled folds, vectorised and checkpointed once for
-    every trial of a search."""
-    key = _session_key(spark, _data_key(spark, data_dir), cfg)
-    if key not in _CV_DATA:
-        work_dir(spark)
-        _CV_DATA[key] = _vectorised_folds(spark, data_dir, cfg, shuffled=True)
-    return _CV_DATA[key]
-
-
-def cv_curve(vec: DataFrame, transform: FeatureTransform, params: BoostingParams, k: int = 3, parallelism: int = 3) -> list[float]:
-    """Fold-averaged validation RMSE per round, stopped by patience on the mean curve."""
-    limit = params.max_rounds if params.patience is None else min(params.max_rounds, max(4 * params.patience, 64))
-    while True:
-        fit_p = replace(params, max_rounds=limit)
-
-        def one(f: int) -> list[float]:
-            model = regressor(fit_p, transform.spec.max_bins).fit(vec.filter(F.col("fold") != f))
-            return rmse_curve(model, vec.filter(F.col("fold") == f))
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            curves = list(pool.map(one, range(k)))
-        n = min(len(c) for c in curves)
-        mean = [float(np.mean([c[r] for c in curves])) for r in range(n)]
-        _, stop = patience_stop(mean, params.patience)
-        if stop is not None or limit >= params.max_rounds or n < limit:
-            return mean[: stop or n]
-        limit = params.max_rounds
-
-
 DEFAULT_POINT = {
     "num_leaves": 1280.0,
     "feature_fraction": 0.85,
@@ -424,10 +387,9 @@ def cv_objective(spark: SparkSession, data_dir: str, point: dict | None = None,
     The objective is the minimum of ``mean_rmse``; patience is a fifth of the budget.
     """
     preset = session_preset(spark)
-    vec, transform = cv_data(spark, data_dir, cfg)
     rounds = preset.budget_rounds(budget)
     params = to_params(point or DEFAULT_POINT, rounds, max(1, rounds // 5), depth_cap=preset.depth_cap)
-    curve = cv_curve(vec, transform, params, cfg.n_folds, preset.parallelism)
+    curve = fold_table(spark, data_dir, cfg, shuffled=True).growth(params).grow_together(rounds, params.patience)
     return spark.createDataFrame([(r + 1, float(v)) for r, v in enumerate(curve)], "round INT, mean_rmse DOUBLE")
 
 
@@ -441,39 +403,29 @@ TRIAL_SCHEMA = T.StructType(
 )
 
 
-_SEARCHES: dict[str, list[dict]] = {}
-
-
 def run_search(spark: SparkSession, data_dir: str, budget: int = 1000, settings: SearchSettings | None = None, cfg: ProjectConfig = DEFAULT_CONFIG) -> list[dict]:
-    """Random then guided trials; each trial's score is its cross-validated minimum.
+    """Starting trials, then guided ones; each trial's score is its cross-validated minimum.
 
-    Results are kept for the session, so the sweep and the refit share a search.
+    Every finished trial is written at once, and a search that was stopped goes on after the
+    last of them.  The starting points don't depend on the budget, so a search with a longer
+    budget continues their curves instead of fitting them again.
     """
     settings = settings or SearchSettings(seed=cfg.search_seed)
     preset = session_preset(spark)
-    key = _session_key(spark, _data_key(spark, data_dir), budget, settings.__dict__, preset.name, cfg)
-    if key not in _SEARCHES:
-        _SEARCHES[key] = _search(spark, data_dir, budget, settings, cfg, preset)
-    return _SEARCHES[key]
-
-
-def _search(spark: SparkSession, data_dir: str, budget: int, settings: SearchSettings, cfg: ProjectConfig, preset: TrainingPreset) -> list[dict]:
-    vec, transform = cv_data(spark, data_dir, cfg)
+    table = fold_table(spark, data_dir, cfg, shuffled=True)
     rounds = preset.budget_rounds(budget)
-    rng = np.random.default_rng(settings.seed)
-    done: list[tuple[dict, float]] = []
-    trials = []
-    points = random_points(settings.init_points, rng)
-    for t in range(settings.init_points + settings.guided_points):
-        point = points[t] if t < settings.init_points else propose(done, rng, settings)
+    root = os.path.join(table.root, "search", _key(rounds, settings.__dict__, preset.depth_cap))
+    trials = [json.loads(entry["info"]) for entry in sinks.read_manifest(spark, root)]
+    for t in range(len(trials), settings.init_points + settings.guided_points):
+        done = [(trial["point"], trial["rmse"]) for trial in trials]
+        point = starting_point(spark, settings, t) if t < settings.init_points else propose(spark, done, settings)
         params = to_params(point, rounds, max(1, rounds // 5), depth_cap=preset.depth_cap)
-        rmse = float(min(cv_curve(vec, transform, params, cfg.n_folds, preset.parallelism)))
-        done.append((point, rmse))
-        trials.append({"trial": t, "point": point, "params": params, "rmse": rmse})
+        trial = {"trial": t, "point": point, "rmse": min(table.growth(params).grow_together(rounds, params.patience))}
+        sinks.record_run(spark, root, f"trial {t}", root, trial)
+        trials.append(trial)
     best = min(range(len(trials)), key=lambda i: (trials[i]["rmse"], i))
-    for i, tr in enumerate(trials):
-        tr["is_best"] = i == best
-    return trials
+    settled = lambda trial: to_params(trial["point"], rounds, max(1, rounds // 5), depth_cap=preset.depth_cap)
+    return [{**trial, "params": settled(trial), "is_best": i == best} for i, trial in enumerate(trials)]
 
 
 def _trial_row(tr: dict) -> tuple:
