@@ -90,10 +90,11 @@ def pivots(places: list[int], costs: list[int], many: int = PIVOTS, size: int =
 
 
 def gram_entries(words: DataFrame, many: int = PIVOTS, size: int = 2) -> DataFrame:
-    """Every word's prefix grams: word, n, gram, place, ``border`` (rank of its last one) and ``pivot``.
+    """Every word's prefix grams: word, n, ``letters``, gram, place, ``border`` (rank of its last one) and ``pivot``.
 
-    Grams are ranked from the rarest.  A prefix has one gram more than ``many - 1`` edits can
-    touch, and all others of the same rank as its last.
+    ``letters`` has a bit for each letter of the word.  Grams are ranked from the rarest.  A
+    prefix has one gram more than ``many - 1`` edits can touch, and all others of the same rank
+    as its last.
     """
     length = F.char_length("word")
     grams = F.transform(F.sequence(F.lit(1), length - (size - 1)), lambda i: F.substring("word", i, F.lit(size)))
@@ -106,7 +107,9 @@ def gram_entries(words: DataFrame, many: int = PIVOTS, size: int = 2) -> DataFra
         known = shared.value
         for batch in batches:
             rows, out = [], []
-            for row, word in enumerate(batch.column("word").to_pylist()):
+            words = batch.column("word").to_pylist()
+            letters = np.array([sum({1 << (ord(c) & 63) for c in word}) for word in words], np.uint64).view(np.int64)
+            for row, word in enumerate(words):
                 ranked = sorted((*known[word[i : i + size]], i) for i in range(len(word) - size + 1))
                 border = ranked[min(size * (many - 1), len(ranked) - 1)][0]
                 prefix = sorted((place, rank, count) for rank, count, place in ranked if rank <= border)
@@ -116,10 +119,10 @@ def gram_entries(words: DataFrame, many: int = PIVOTS, size: int = 2) -> DataFra
                     out.append((rank, place, border, i in chosen))
             columns = list(zip(*out)) or [[]] * 4
             kinds = [pa.int32(), pa.int32(), pa.int32(), pa.bool_()]
-            taken = [column.take(pa.array(rows, pa.int32())) for column in batch.columns]
-            yield pa.RecordBatch.from_arrays([*taken, *map(pa.array, columns, kinds)], ["word", "n", "gram", "place", "border", "pivot"])
+            taken = [column.take(pa.array(rows, pa.int32())) for column in (*batch.columns, pa.array(letters))]
+            yield pa.RecordBatch.from_arrays([*taken, *map(pa.array, columns, kinds)], ["word", "n", "letters", "gram", "place", "border", "pivot"])
 
-    return words.select("word", "n").mapInArrow(choose, "word string, n long, gram int, place int, border int, pivot boolean")
+    return words.select("word", "n").mapInArrow(choose, "word string, n long, letters long, gram int, place int, border int, pivot boolean")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -127,13 +130,17 @@ def near_words(words: DataFrame) -> DataFrame:
 
     Of two words, the one whose prefix ends with the rarer gram looks its pivots up.  A gram
     keeps its place when a letter is replaced, and may move by one when one is added or lost.
+    One edit changes at most two letters of the set that a word holds; candidates that differ in
+    more need no comparison.
     """
     entries = materialize(gram_entries(words)).withColumn("length", F.char_length("word"))
     moves = [(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)]  # change of length and of place
     reached = F.explode(F.array(*[F.struct((F.col("length") + more).alias("length"), (F.col("place") + step).alias("place")) for more, step in moves]))
-    asked = entries.filter("pivot").select("word", "n", "gram", "border", reached.alias("at")).select("word", "n", "gram", "border", "at.length", "at.place")
-    listed = entries.select(F.col("word").alias("other"), F.col("n").alias("other_n"), "gram", F.col("border").alias("other_border"), "length", "place")
-    met = asked.join(listed, ["gram", "length", "place"]).filter((F.col("border") <= F.col("other_border")) & (F.col("word") != F.col("other")))
+    asked = entries.filter("pivot").select("word", "n", "letters", "gram", "border", reached.alias("at"))
+    asked = asked.select("word", "n", "letters", "gram", "border", "at.length", "at.place")
+    listed = entries.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("letters").alias("other_letters"), "gram", F.col("border").alias("other_border"), "length", "place")
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2
+    met = asked.join(listed, ["gram", "length", "place"]).filter(alike & (F.col("border") <= F.col("other_border")))
     pairs = met.filter(F.levenshtein("word", "other", 1) == 1).select("word", "n", "other", "other_n")
     turned = pairs.select(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))
     return pairs.unionByName(turned).distinct()
