@@ -8,10 +8,14 @@ that their texts have in common.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattgrid.llm.words import byte_span_hashes
 
@@ -73,3 +77,42 @@ def likeness(a: Column, b: Column) -> Column:
         return pd.Series([_similarity(x or "", y or "", SIZE) for x, y in zip(left, right)], dtype=float)
 
     return compare(a, b)
+
+
+def compare_in_order(rows: DataFrame, group: str, text: str = "text", edited: str = "edited") -> DataFrame:
+    """Fingerprints of two texts of every row, their likeness, and that to the next row's text.
+
+    ``rows`` must lie sorted within their partitions, each group in one of them; they are read
+    once, as they lie, so nothing is shuffled.  Adds ``fingerprint``, ``edited_fingerprint``,
+    ``near_edited`` and ``near_next`` (null for a group's last row) in place of the two texts.
+    Null texts are empty, but a row whose edited text is null only serves as a neighbour: it
+    gets no fingerprint of it and no likeness to it.
+    """
+    kept = [f for f in rows.schema.fields if f.name not in (text, edited)]
+    place = [f.name for f in kept].index(group)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list | None = None  # the last row, which waits for the one after it
+        for batch in batches:
+            done = []
+            columns = [batch.column(f.name).to_pylist() for f in kept]
+            for *values, one, other in zip(*columns, batch.column(text), batch.column(edited)):
+                mark = signature(one.as_py())
+                changed = signature(other.as_py()) if other.is_valid else None
+                near = _similarity(mark, changed, SIZE) if changed is not None else None
+                if held is not None:
+                    done.append([*held, _similarity(held[len(kept)], mark, SIZE) if held[place] == values[place] else None])
+                held = [*values, mark, changed, near]
+            yield _batch(done)
+        if held is not None:
+            yield _batch([[*held, None]])
+
+    added = "fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in kept], added])
+    types = pa.schema([*to_arrow_schema(rows.select(*[f.name for f in kept]).schema), *[pa.field(c.split()[0], pa.string() if c.endswith("string") else pa.float64()) for c in added.split(", ")]])
+
+    def _batch(done: list[list]) -> pa.RecordBatch:
+        columns = list(zip(*done)) or [[]] * len(types)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, types)], schema=types)
+
+    return rows.mapInArrow(compare, schema)
