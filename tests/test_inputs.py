@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from wattgrid.operators.folds import shuffled_folds
@@ -18,15 +19,24 @@ def _copy(spark, source, names):
     return folder
 
 
-def test_text_tables_equal_parquet(spark, odd_dir):
+def test_texts_survive_csv(spark):
+    texts = [None, "", " ", " a, b ", 'say "x"', '"', "\\", "a\\", "\\N", "line\nbreak", "cr\rlf\r\n", "e\u0301", "null", "NaN", "#", ",", "1"]
+    rows = spark.createDataFrame([(i, t, None if t else float(i), t) for i, t in enumerate(texts)], "n int, first string, x double, last string")
+    path = os.path.join(tempfile.mkdtemp(prefix="wattgrid-csv-"), "texts.csv")
+    sinks.write_csv(rows, path)
+    assert sorted(map(tuple, tables.read_csv(spark, path, rows.schema).collect())) == sorted(map(tuple, rows.collect()))
+
+
+@pytest.mark.parametrize("kind, good, bad", [("int", "7", "7.5"), ("bigint", "-1", "abc"), ("double", "1e3", "1,5x"), ("timestamp_ntz", "2016-05-20 13:00:00.25", "20 May")])
+def test_text_of_a_wrong_type_fails(spark, kind, good, bad):
+    texts = spark.createDataFrame([(1, good)], "n int, v string")
+    schema = spark.createDataFrame([], f"n int, v {kind}").schema
     folder = tempfile.mkdtemp(prefix="wattgrid-csv-")
-    for name in ("meter_readings", "weather_train"):
-        table = tables.read_table(spark, odd_dir, name)
-        whole = table.select([F.date_trunc("SECOND", c).cast("timestamp_ntz").alias(c) if t == "timestamp_ntz" else F.col(c) for c, t in table.dtypes])
-        whole.write.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(os.path.join(folder, f"{name}.csv"))
-        read = tables.read_table(spark, folder, name, fmt="csv")
-        assert read.dtypes == table.dtypes
-        assert read.exceptAll(whole).count() == 0 and whole.exceptAll(read).count() == 0
+    sinks.write_csv(texts, f"{folder}/good")
+    assert tables.read_csv(spark, f"{folder}/good", schema).first().v is not None
+    sinks.write_csv(texts.unionByName(texts.withColumn("v", F.lit(bad))), f"{folder}/bad")  # made up for the test
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|Malformed|CANNOT"):
+        tables.read_csv(spark, f"{folder}/bad", schema).collect()
 
 
 def test_replaced_input_gives_fresh_result(spark, odd_dir):

@@ -173,7 +173,7 @@ training AS (
 
 TRAINING_TABLE = f"WITH {TRAINING_CTES}\nSELECT * FROM training"
 
-_SCORING_ONLY = f"""{fill_ctes('weather_test', sfx='_s')},
+SCORING_ONLY_CTES = f"""{fill_ctes('weather_test', sfx='_s')},
 scoring AS (
     SELECT q.row_id, q.building_id, q.meter, b.site_id,
            coalesce(v.code, (SELECT n FROM vocab_size)) AS primary_use,
@@ -187,7 +187,7 @@ scoring AS (
     LEFT JOIN vocab v ON b.primary_use = v.primary_use
 )"""
 
-SCORING_CTES = f"{_VOCAB_CTE},\n{_SCORING_ONLY}"
+SCORING_CTES = f"{_VOCAB_CTE},\n{SCORING_ONLY_CTES}"
 
 SCORING_TABLE = f"WITH {SCORING_CTES}\nSELECT * FROM scoring"
 
@@ -206,7 +206,7 @@ def _null_rows(source: str, table: str, cols) -> str:
 
 TRAINING_FEATURE_NULLS = f"""
 WITH {TRAINING_CTES},
-{_SCORING_ONLY}
+{SCORING_ONLY_CTES}
 {_null_rows('training', 'training', _TRAINING_COLUMNS)}
 UNION ALL
 {_null_rows('scoring', 'scoring', _SCORING_COLUMNS)}

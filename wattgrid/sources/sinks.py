@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattgrid.sources.tables import CSV_FORM
+
 _MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -45,9 +47,13 @@ def write_by_day(df: DataFrame, path: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> str:
-    """Headed CSV without an index column; ordered rows when ``order_by`` is given."""
+    """Headed CSV without an index column; ordered rows when ``order_by`` is given.
+
+    Timestamps are written as text, with the fraction of a second only where there is one.
+    """
     out = df.orderBy(*order_by) if order_by else df
-    out.write.option("header", True).mode("errorifexists").csv(path)
+    out = out.withColumns({name: F.col(name).cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"})
+    out.write.options(**CSV_FORM).mode("errorifexists").csv(path)
     return path
 
 

@@ -11,9 +11,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattgrid.sources.schemas import TABLE_SCHEMAS
 
+# Quotes inside a text are doubled, and blanks around it belong to it.
+CSV_FORM = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_EMPTY = "\x00empty\x00"  # marks quoted empty fields while a file is read
+
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
@@ -22,8 +27,7 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema.
 
-    Parquet is the default format.  CSV files need a header row and text
-    timestamps in ``yyyy-MM-dd HH:mm:ss`` form.
+    Parquet is the default format; ``read_csv`` says what CSV files look like.
     """
     pin_time_zone(spark)
     schema = TABLE_SCHEMAS[name]
@@ -42,20 +46,19 @@ def pin_time_zone(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a headed CSV with a declared schema; NaN text becomes NULL."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headed CSV files with a declared schema; text that doesn't fit its type is an error.
+
+    An empty field is NULL and a quoted empty one the empty string.  Timestamps look like
+    ``2016-05-20 13:00:00``, with a fraction of a second where there is one.  Texts may hold
+    line breaks, which keeps Spark from splitting a file between tasks; files without text
+    columns are split.
+    """
     pin_time_zone(spark)
-    df = (
-        spark.read.option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("nanValue", "NaN")
-        .schema(schema)
-        .csv(path)
-    )
-    doubles = [f.name for f in schema.fields if f.dataType.typeName() == "double"]
-    return df.select(
-        *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) if c in doubles else F.col(c) for c in df.columns]
-    )
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    reader = spark.read.options(**CSV_FORM).option("mode", "FAILFAST").option("enforceSchema", False).option("multiLine", bool(texts))
+    df = reader.option("emptyValue", _EMPTY).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").schema(schema).csv(path)
+    return df.withColumns({c: F.when(F.col(c) != _EMPTY, F.col(c)).when(F.col(c) == _EMPTY, "") for c in texts})
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
