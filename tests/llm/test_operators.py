@@ -162,7 +162,7 @@ def test_mixing_follows_weights(spark, docs, empty):
 
 
 def test_fingerprints():
-    assert fingerprints.phrase_ends(b"ababab") == [1, 2, 4]
+    assert fingerprints.PhraseParser().feed(b"ababab").ends == [1, 2, 4]
     a, b = made_texts()[6], made_texts()[9]
     near = fingerprints._similarity(fingerprints.signature(a), fingerprints.signature(a[: len(a) * 2 // 3] + b), 128)
     far = fingerprints._similarity(fingerprints.signature(a), fingerprints.signature(b), 128)

@@ -22,33 +22,58 @@ from wattgrid.llm.words import byte_span_hashes
 SIZE = 128
 
 
-def phrase_ends(data: bytes) -> list[int]:
-    """Where each phrase of ``data`` ends; a rest that repeats a known phrase adds none."""
-    tree: dict[int, int] = {}
-    known = tree.get
-    node, ends, position = 0, [], 0
-    for code in data:
-        position += 1
-        step = node | code
-        following = known(step)
-        if following is None:
-            ends.append(position)
-            tree[step] = len(ends) << 8
-            node = 0
-        else:
-            node = following
-    return ends
+class PhraseParser:
+    """The phrases of the bytes fed so far; a rest that repeats a known phrase adds none."""
+
+    def __init__(self):
+        self.tree: dict[int, int] = {}
+        self.ends: list[int] = []
+        self.node = self.position = 0
+
+    def feed(self, data: bytes) -> PhraseParser:
+        tree, ends, node = self.tree, self.ends, self.node
+        known = tree.get
+        for position, code in enumerate(data, self.position + 1):
+            step = node | code
+            node = known(step)
+            if node is None:
+                ends.append(position)
+                tree[step] = len(ends) << 8
+                node = 0
+        self.node, self.position = node, self.position + len(data)
+        return self
+
+    def copy(self) -> PhraseParser:
+        """A parser that goes on from here on its own."""
+        other = PhraseParser()
+        other.tree, other.ends, other.node, other.position = self.tree.copy(), self.ends.copy(), self.node, self.position
+        return other
+
+
+def _smallest(data: bytes, ends: list[int], size: int) -> str:
+    if not ends:
+        return ""
+    ends = np.array(ends, np.int64)
+    starts = np.concatenate([[0], ends[:-1]])
+    hashes = (byte_span_hashes(np.frombuffer(data, np.uint8), starts, ends) >> np.uint64(32)).astype(">u4")
+    return np.unique(hashes)[:size].tobytes().hex()
 
 
 def signature(text: str | None, size: int = SIZE) -> str:
     """The ``size`` smallest 32-bit phrase hashes in rising order, 8 hex digits each."""
     data = (text or "").encode()
-    ends = np.array(phrase_ends(data), np.int64)
-    if not len(ends):
-        return ""
-    starts = np.concatenate([[0], ends[:-1]])
-    hashes = (byte_span_hashes(np.frombuffer(data, np.uint8), starts, ends) >> np.uint64(32)).astype(">u4")
-    return np.unique(hashes)[:size].tobytes().hex()
+    return _smallest(data, PhraseParser().feed(data).ends, size)
+
+
+def version_signatures(text: str | None, edited: str | None, size: int = SIZE) -> tuple[str, str]:
+    """Signatures of two versions of a text; what they begin with in common is parsed once."""
+    a, b = (text or "").encode(), (edited or "").encode()
+    least = min(len(a), len(b))
+    differ = np.flatnonzero(np.frombuffer(a, np.uint8, least) != np.frombuffer(b, np.uint8, least)) if least else ()
+    shared = int(differ[0]) if len(differ) else least
+    first = PhraseParser().feed(a[:shared])
+    second = first.copy()
+    return _smallest(a, first.feed(a[shared:]).ends, size), _smallest(b, second.feed(b[shared:]).ends, size)
 
 
 def _similarity(a: str, b: str, size: int) -> float:
@@ -97,8 +122,7 @@ def compare_in_order(rows: DataFrame, group: str, text: str = "text", edited: st
             done = []
             columns = [batch.column(f.name).to_pylist() for f in kept]
             for *values, one, other in zip(*columns, batch.column(text), batch.column(edited)):
-                mark = signature(one.as_py())
-                changed = signature(other.as_py()) if other.is_valid else None
+                mark, changed = version_signatures(one.as_py(), other.as_py()) if other.is_valid else (signature(one.as_py()), None)
                 near = _similarity(mark, changed, SIZE) if changed is not None else None
                 if held is not None:
                     done.append([*held, _similarity(held[len(kept)], mark, SIZE) if held[place] == values[place] else None])
