@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from wattgrid.llm import chat, exact_dedup, fingerprints, mixing, near_dedup, packing, secret_scan, sharding, substring_dedup, toxicity
+from wattgrid.llm.tables import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -107,13 +108,15 @@ def test_packing_fills_sequences_exactly(docs, empty):
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
     ids = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for i, t in enumerate(made_texts())}
-    packed = packing.pack_documents(docs, TOKENIZER)
-    joined = {r.sequence_id: np.frombuffer(bytes(r.ids), "<u4").tolist() for r in packing.sequences(docs, packed, TOKENIZER).collect()}
+    repeated = docs.unionByName(docs.filter("doc_id % 5 = 0"))
+    packed = materialize(packing.pack_documents(repeated, TOKENIZER, keep_ids=True))
+    joined = {r.sequence_id: np.frombuffer(bytes(r.ids), "<u4").tolist() for r in packing.sequences(packed).collect()}
     rows = packed.collect()
-    assert sum(r.length for r in rows) == sum(map(len, ids.values())) == sum(map(len, joined.values()))
+    total = sum(len(x) * (2 if i % 5 == 0 else 1) for i, x in ids.items())
+    assert sum(r.length for r in rows) == total == sum(map(len, joined.values()))
     for r in rows:
         assert joined[r.sequence_id][r.offset : r.offset + r.length] == ids[r.doc_id][r.start : r.start + r.length]
-    assert max(map(len, joined.values())) <= 2048 and len(joined) <= sum(map(len, ids.values())) / 2048 * 1.1 + 1
+    assert max(map(len, joined.values())) <= 2048 and len(joined) <= total / 2048 * 1.1 + 1
     assert packing.pack_documents(empty, TOKENIZER).count() == 0
 
 

@@ -126,23 +126,26 @@ def pack(pieces: DataFrame, tokens: int = MAX_TOKENS, documents: int | None = No
     return placed.select(*pieces.columns, sequence.cast("long").alias("sequence_id"), offset.cast("long").alias("offset"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Pieces of all documents with the sequence and offset each is packed at.
 
     Only documents over ``max_tokens`` are cut.  A null or empty text is the closing id 0
-    alone.  Rows that repeat a doc_id are packed one by one; other columns are ignored.
+    alone.  Rows that repeat a doc_id are packed one by one; other columns are ignored.  With
+    ``keep_ids``, every piece carries its ids, as ``sequences`` needs them.
     """
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
-    return pack(materialize(tokenized_pieces(docs, tokenizer, max_tokens)), max_tokens)
+    return pack(materialize(tokenized_pieces(docs, tokenizer, max_tokens, keep_ids)), max_tokens)
 
 
-def sequences(docs: DataFrame, packed: DataFrame, tokenizer_file: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """sequence_id and its ids, as little-endian 32-bit integers, for training."""
-    pieces = tokenized_pieces(docs, Path(tokenizer_file).read_text(encoding="utf-8"), max_tokens, keep_ids=True)
-    placed = pieces.join(packed.select("doc_id", "piece", "sequence_id", "offset"), ["doc_id", "piece"])
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+def sequences(packed: DataFrame) -> DataFrame:
+    """sequence_id and its ids, as little-endian 32-bit integers, for training.
+
+    ``packed`` holds the pieces with their ids.  Each piece counts where it was packed, so
+    documents that repeat a doc_id keep their own places.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))  # within one sequence's length
     joined = F.aggregate(parts, F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
-    return placed.groupBy("sequence_id").agg(joined.alias("ids"))
+    return packed.groupBy("sequence_id").agg(joined.alias("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
