@@ -7,6 +7,7 @@ import os
 import random
 import re
 from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -131,14 +132,35 @@ def test_plan_respects_every_capacity():
 
 
 def test_shards(docs, empty):
-    placed = sharding.place(docs, [1.0] * 7).collect()
+    placed = sharding.place(docs.unionByName(docs.filter("doc_id < 9")), sharding.even_tree(7)).collect()
+    assert len(placed) == docs.count() + 9
     for shard in {r.shard for r in placed}:
         slots = sorted(r.slot for r in placed if r.shard == shard)
         assert slots == list(range(len(slots)))
-    rows = docs.sparkSession.range(5000).withColumnRenamed("id", "doc_id")
-    moved = rows.select(sharding.shard_of("doc_id", [1.0] * 40).alias("a"), sharding.shard_of("doc_id", [1.0] * 40 + [2.0]).alias("b")).collect()
-    assert all(r.a == r.b or r.b == 40 for r in moved) and any(r.b == 40 for r in moved)
-    assert {r.a for r in moved} == set(range(40)) and sharding.place(empty, [1.0]).count() == 0
+    for i, text in enumerate(made_texts()):
+        row = next(r for r in placed if r.doc_id == i)
+        assert (row.size, row.text_crc32) == (len((text or "").encode()) + 16, crc32((text or "").encode()))
+    assert sharding.place(empty, [[[1.0]]]).count() == 0
+
+
+def test_added_shards_take_rows_only_into_themselves(spark):
+    trees = [sharding.even_tree(40)]
+    for weight in (1.0, 2.0, 1.0):
+        trees.append(sharding.with_shard(trees[-1], weight))
+    rows = spark.range(8000).select(*[sharding.shard_of("id", tree).alias(f"s{k}") for k, tree in enumerate(trees)]).collect()
+    assert {r.s0 for r in rows} == set(range(40))
+    for k in range(3):
+        moved = [r[k + 1] for r in rows if r[k] != r[k + 1]]
+        assert set(moved) == {40 + k} and len(moved) > 100
+
+
+def test_changed_weight_moves_rows_of_its_region_only(spark):
+    before, after = sharding.even_tree(40), sharding.even_tree(40)
+    after[1][2][3] = 3.0  # shard 33; region 1 holds shards 20 to 39
+    rows = spark.range(8000).select(sharding.shard_of("id", before).alias("a"), sharding.shard_of("id", after).alias("b")).collect()
+    moved = [r for r in rows if r.a != r.b]
+    assert moved and all(r.b >= 20 for r in moved)
+    assert 2.2 < sum(r.b == 33 for r in rows) / sum(r.b == 32 for r in rows) < 4
 
 
 def test_secrets_equal_python_matches(spark):
@@ -154,6 +176,17 @@ def test_secrets_equal_python_matches(spark):
     assert secret_scan.trigram_query(r"AKIA[A-Z0-9]+") == [{"aki", "kia"}]
 
 
+def test_secrets_of_a_text_with_many_matches(spark):
+    """The credentials are made up for the test."""
+    text = "é token=abcdefg1 " * 100_000
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text[:17])], "doc_id long, text string")
+    spans = secret_scan.find_secrets(docs).collect()
+    assert sorted(len(r.spans) for r in spans) == [1, 100_000, 100_000]
+    longest = max(spans, key=lambda r: len(r.spans)).spans
+    assert [(s.start, s.end) for s in longest] == [(17 * k + 2, 17 * k + 16) for k in range(100_000)]
+    assert secret_scan.find_secrets(docs.filter("doc_id < 0")).count() == 0
+
+
 def test_mixing_follows_weights(spark, docs, empty):
     rows = spark.range(6000).selectExpr("id doc_id", "'some text' text", "if(id < 5000, 'a', null) source")
     out = mixing.mix_sources(rows, {"a": 1.0, None: 1.0})

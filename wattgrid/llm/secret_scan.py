@@ -11,8 +11,9 @@ from __future__ import annotations
 import re._constants as ops
 import re._parser as regex_parser
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattgrid.llm.tables import materialize, read_documents, text_or_empty
@@ -85,23 +86,26 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
-def _spans(rule: Rule, order: int) -> Column:
-    """Leftmost non-overlapping matches as (start, order, end), in characters from 0.
-
-    Starts add up the texts between matches and the matches before.
-    """
+def _matches(texts: DataFrame, rule: Rule, kind: int) -> DataFrame:
+    """row_key, kind and, for every match, the lengths of the text before it, itself and its value."""
     pattern, text = F.lit(rule.pattern), F.col("text")
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    value = F.regexp_extract_all(text, pattern, F.lit(rule.group))
-    total = lambda parts: F.aggregate(parts, F.lit(0), lambda n, x: n + F.char_length(x))
+    between = F.split(text, rule.pattern, -1).alias("before")
+    whole, value = F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"), F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value")
+    lengths = F.transform(F.arrays_zip(between, whole, value), lambda m: F.struct(*[F.char_length(m[c]).alias(c) for c in ("before", "whole", "value")]))
+    return texts.filter(F.regexp_like(text, pattern)).select("row_key", F.lit(kind).alias("kind"), lengths.alias("matches"))
 
-    def span(match: Column, i: Column) -> Column:
-        start = total(F.slice(F.split(text, rule.pattern, -1), F.lit(1), i + 1)) + total(F.slice(found, F.lit(1), i))
-        long_enough = F.char_length(F.element_at(value, i + 1)) >= rule.least
-        return F.when(long_enough, F.struct(start.alias("start"), F.lit(order).alias("kind"), (start + F.char_length(match)).alias("end")))
 
-    empty = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    return F.when(F.regexp_like(text, pattern), F.array_compact(F.transform(found, span))).otherwise(empty)
+def _spans(matches: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """row_key and its spans: a match starts where the lengths of all that stands before it add up to.
+
+    The sums run over one row for each match, so that a text's cost grows with its matches.
+    """
+    one = matches.dropDuplicates(["row_key", "kind"]).select("row_key", "kind", F.posexplode("matches").alias("place", "match"))
+    upto = Window.partitionBy("row_key", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    least = F.element_at(F.array(*[F.lit(rule.least) for rule in rules]), F.col("kind") + 1)
+    ends = one.filter("match.whole is not null").withColumn("end", F.sum(F.col("match.before") + F.col("match.whole")).over(upto).cast("int"))
+    span = F.struct((F.col("end") - F.col("match.whole")).alias("start"), "kind", "end")
+    return ends.filter(F.col("match.value") >= least).groupBy("row_key").agg(F.array_sort(F.collect_list(span)).alias("spans"))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -111,9 +115,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     read whole.  Rows that repeat a doc_id are searched one by one.
     """
     docs = docs.select("doc_id", text_or_empty().alias("text"))
+    texts = docs.select(_row_key(), "text")
     queries = {i: trigram_query(rule.pattern) for i, rule in enumerate(rules)}
-    scanned = F.flatten(F.array(*[_spans(rules[i], i) for i, q in queries.items() if q is None], F.array().cast("array<struct<start:int,kind:int,end:int>>")))
-    out = docs.select("doc_id", _row_key(), scanned.alias("spans"))
+    found = [_matches(texts, rules[i], i) for i, q in queries.items() if q is None]
     indexed = {i: q for i, q in queries.items() if q is not None}
     if indexed:
         trigrams = sorted(set().union(*(alternative for q in indexed.values() for alternative in q)))
@@ -125,12 +129,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
                 answers[i] = answers[i] | holds(alternative)
         hits = F.array_compact(F.array(*[F.when(answer, F.lit(i)) for i, answer in answers.items()]))
         candidates = materialize(by_row.select("row_key", hits.alias("rules")).filter("size(rules) > 0"))
-        texts = docs.select(_row_key(), "text").join(candidates, "row_key")
-        empty = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-        checked = F.flatten(F.array(*[F.when(F.array_contains("rules", i), _spans(rules[i], i)).otherwise(empty) for i in indexed]))
-        found = texts.select("row_key", checked.alias("more")).filter("size(more) > 0").dropDuplicates(["row_key"])
-        out = out.join(materialize(found), "row_key", "left").withColumn("spans", F.concat("spans", F.coalesce("more", empty)))
-    return out.select("doc_id", F.array_sort("spans").alias("spans"))
+        found += [_matches(texts.join(candidates.filter(F.array_contains("rules", i)), "row_key"), rules[i], i) for i in indexed]
+    spans = materialize(_spans(reduce(DataFrame.unionByName, found), rules))
+    nothing = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    return docs.select("doc_id", _row_key()).join(spans, "row_key", "left").select("doc_id", F.coalesce("spans", nothing).alias("spans"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
