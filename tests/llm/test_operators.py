@@ -121,6 +121,20 @@ def test_packing_fills_sequences_exactly(docs, empty):
     assert packing.pack_documents(empty, TOKENIZER).count() == 0
 
 
+def test_remembered_words_encode_like_whole_texts(monkeypatch):
+    from tokenizers import Tokenizer
+
+    from wattgrid.llm import tokens
+
+    monkeypatch.setattr(tokens, "REMEMBERED", 10)
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    encoder = tokens.TextEncoder(tokenizer.to_str())
+    texts = ["The THE the, IT'S it's", "a<|endoftext|>B <|ENDOFTEXT|> C", "ÉCOLE E\u0301cole \u0130I", None, "", "x\u00a0Y\u2003z\x1cQ", "K\u212a \u03a3\u03a3 end."] + [f"Word{i} word{i}" for i in range(30)]
+    for _ in range(2):
+        for text in texts:
+            assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+
+
 def test_plan_respects_every_capacity():
     plan = packing.plan_sequences({7: 40, 5: 9, 1: 30}, tokens=20, documents=4, attention=110, rule="dot")
     bins = {}

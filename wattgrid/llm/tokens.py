@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from array import array
+from itertools import islice
+from string import ascii_letters
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -14,16 +16,21 @@ class TextEncoder:
     """Encodes texts to little-endian 32-bit ids, each followed by id 0.
 
     When the tokenizer treats blank-separated words on their own, words are encoded once
-    and remembered, within a fixed number; otherwise whole texts are encoded.
+    and remembered, within a fixed number; otherwise whole texts are encoded.  When it also
+    ignores case, words that differ only in the case of A-Z are one word.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.words: dict[bytes, bytes] = {}
-        marks = [(k, t.content) for k, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not t.normalized and not t.single_word]
+        added = self.tokenizer.get_added_tokens_decoder()
+        marks = [(k, t.content) for k, t in added.items() if t.special and not t.normalized and not t.single_word]
         self.separator_id, self.separator = min(marks, default=(0, ""))
         probe = "Ab, c'd\n\t e1 "
         self.by_word = bool(marks) and self._ids(probe) == b"".join(map(self._ids, probe.split()))
+        letters = " ".join(ascii_letters)
+        self.ignores_case = self._ids(letters) == self._ids(letters.lower())
+        self.exact = [t.content.encode().lower() for t in added.values()]  # added tokens may heed case
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
@@ -39,12 +46,17 @@ class TextEncoder:
         starts, ends = [0, *(found + 4).tolist()], [*found.tolist(), len(ids)]
         self.words.update((w, ids[start:end]) for w, start, end in zip(plain, starts, ends))
 
+    def _split(self, text: str | None) -> list[bytes]:
+        data = (text or "").encode()
+        low = data.lower() if self.ignores_case else data
+        return (data if any(token in low for token in self.exact) else low).split()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if not self.by_word:
             return [self._ids(text or "") + bytes(4) for text in texts]
-        split = [(text or "").encode().split() for text in texts]
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
+        split = [self._split(text) for text in texts]
+        if len(self.words) > REMEMBERED:  # common words came first
+            self.words = dict(islice(self.words.items(), REMEMBERED // 2))
         known = self.words
         missing = set().union(*split).difference(known)
         if missing:
