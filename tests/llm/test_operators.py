@@ -121,6 +121,14 @@ def test_packing_fills_sequences_exactly(docs, empty):
     assert packing.pack_documents(empty, TOKENIZER).count() == 0
 
 
+def test_short_documents_do_not_crowd_together(spark):
+    """At 2,048 tokens, 1,000 long pieces and 20,000 short ones average 19.4 a sequence."""
+    pieces = materialize(spark.range(21_000).selectExpr("id doc_id", "0 piece", "if(id < 1000, 2028L, 10L) length", "1 other"))
+    found = packing.pack(pieces).groupBy("sequence_id").agg({"length": "sum", "doc_id": "count"}).toDF("id", "tokens", "documents").toPandas()
+    assert found.tokens.sum() == 2_228_000 and found.tokens.max() <= 2048 and found.documents.sum() == 21_000
+    assert found.documents.max() <= 16 * 21_000 * 2048 // 2_228_000 + 1 and len(found) <= 1_000 + 18_000 // 204 + 1
+
+
 def test_remembered_words_encode_like_whole_texts(monkeypatch):
     from tokenizers import Tokenizer
 

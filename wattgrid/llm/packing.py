@@ -22,6 +22,7 @@ from wattgrid.llm.tables import materialize, number_rows, read_documents
 from wattgrid.llm.tokens import TextEncoder
 
 MAX_TOKENS = 2048
+CROWDING = 16  # times the average number of pieces that one sequence may hold
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS, keep_ids: bool = False) -> DataFrame:
@@ -64,8 +65,8 @@ def plan_sequences(counts: dict[int, int], tokens: int, documents: int, attentio
 
     Open sequences with equal room form one group.  The longest pieces go first, each to the
     group in which every kind of room suffices and which scores best: ``norm`` takes the
-    smallest weighted norm of the room left after it, ``dot`` the largest product of room
-    and need.  Returns (length, first rank, end rank, first sequence, pieces per sequence,
+    smallest norm of the room left after it, ``dot`` the largest product of room and need,
+    each kind weighted by the inverse of its capacity.  Returns (length, first rank, end rank, first sequence, pieces per sequence,
     offset): rank r goes to sequence ``first + (r - first rank) // per``.
     """
     room = np.array([tokens, documents, attention], float)
@@ -80,7 +81,7 @@ def plan_sequences(counts: dict[int, int], tokens: int, documents: int, attentio
             fits = np.flatnonzero((left >= need).all(axis=1))
             if len(fits):
                 share = left[fits] / room
-                score = -(share @ (need / room)) if rule == "dot" else (((left[fits] - need) / room) ** 2) @ np.array([1.0, 1e-6, 1e-6])
+                score = -(share @ (need / room)) if rule == "dot" else ((share - need / room) ** 2).sum(axis=1)
                 g = int(fits[np.argmin(score)])
             else:
                 g = len(many)
@@ -110,14 +111,17 @@ def plan_sequences(counts: dict[int, int], tokens: int, documents: int, attentio
 def pack(pieces: DataFrame, tokens: int = MAX_TOKENS, documents: int | None = None, attention: int | None = None, rule: str = "norm") -> DataFrame:
     """Add sequence_id and offset to ``pieces`` (a written table with doc_id, piece and length).
 
-    Limits on documents and attention cost are off by default: every piece has a token, and
-    squared lengths within the token limit cannot exceed its square.
+    By default, a sequence holds at most ``CROWDING`` times as many pieces as the average one
+    would, which keeps short documents from crowding together and costs next to no sequences,
+    and attention cost up to that of one piece that fills it.
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # one row for each length
-    plan = plan_sequences(counts, tokens, documents or tokens, attention or tokens**2, rule)
+    total, size = sum(counts.values()), sum(length * n for length, n in counts.items())
+    documents = documents or -(-CROWDING * total * tokens // max(size, 1))
+    plan = plan_sequences(counts, tokens, documents, attention or tokens**2, rule)
     slots = spark.createDataFrame(plan, "slot_length long, low long, high long, first long, per long, fill long")
-    ranked = number_rows(pieces, ["length"], ["doc_id", "piece"], "rank", sum(counts.values()))
+    ranked = number_rows(pieces, ["length"], ["doc_id", "piece"], "rank", total)
     match = (F.col("length") == F.col("slot_length")) & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high"))
     step = F.col("rank") - F.col("low")
     sequence = F.col("first") + F.floor(step / F.col("per"))
