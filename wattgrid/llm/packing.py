@@ -66,8 +66,9 @@ def plan_sequences(counts: dict[int, int], tokens: int, documents: int, attentio
     Open sequences with equal room form one group.  The longest pieces go first, each to the
     group in which every kind of room suffices and which scores best: ``norm`` takes the
     smallest norm of the room left after it, ``dot`` the largest product of room and need,
-    each kind weighted by the inverse of its capacity.  Returns (length, first rank, end rank, first sequence, pieces per sequence,
-    offset): rank r goes to sequence ``first + (r - first rank) // per``.
+    each kind weighted by the inverse of its capacity.  Returns (length, first rank, end rank,
+    first sequence, pieces per sequence, offset): rank r goes to sequence
+    ``first + (r - first rank) // per``.
     """
     room = np.array([tokens, documents, attention], float)
     left, many, begin, fill = np.zeros((0, 3)), [], [], []  # by group: room, sequences, first sequence, tokens used
