@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from wattgrid.plans import feed, modeling, profiles
+from wattgrid.plans import feed, modeling, predictions, profiles
 from wattgrid.sources import tables
 from wattgrid.streaming import jobs
 
@@ -79,3 +79,16 @@ def test_upsert_writes_few_files_per_day(spark, odd_dir):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(days) > tasks
     assert len(files) <= len(days) + tasks
+
+
+def test_jobs_write_what_goes_with_their_result(spark, odd_dir):
+    """The narrowed tables, and the forecast's row counts, stand beside the returned table."""
+    types = profiles.narrow_numeric_types(spark, odd_dir)
+    folder = os.path.dirname(os.path.dirname(types.inputFiles()[0]))
+    for r in types.collect():
+        written = spark.read.parquet(f"{folder}/{r.table_name}.parquet").schema[r.column_name].dataType
+        assert written.simpleString().upper() == r.new_type
+    made = predictions.seasonal_profile_forecast(spark, odd_dir)
+    folder = os.path.dirname(os.path.dirname(made.inputFiles()[0]))
+    n = tables.requests(spark, odd_dir).count()
+    assert [tuple(r) for r in spark.read.parquet(f"{folder}/row_counts").collect()] == [(n, n)]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,8 +89,8 @@ def seasonal_forecast(history: DataFrame, requests: DataFrame) -> DataFrame:
 def seasonal_profile_forecast(spark: SparkSession, data_dir: str, cfg: ProjectConfig = DEFAULT_CONFIG) -> DataFrame:
     """Forecast of every request without a trained model: a benchmark and fallback for the ensemble.
 
-    Also writes the forecasts as a headed CSV (row_id, meter_reading) and logs its row count
-    beside the expected one.
+    Also writes the forecasts as a headed CSV (row_id, meter_reading), and beside it the table
+    ``row_counts`` with the CSV's actual and expected number of rows.
     """
     requests = tables.requests(spark, data_dir)
     folder = os.path.join(work_dir(spark), "seasonal_forecast", sinks.run_id())
@@ -100,5 +99,6 @@ def seasonal_profile_forecast(spark: SparkSession, data_dir: str, cfg: ProjectCo
     made = spark.read.schema(made.schema).parquet(os.path.join(folder, "table"))
     path = sinks.write_csv(made.select("row_id", "meter_reading"), os.path.join(folder, "csv"), order_by=["row_id"])
     actual, expected = tables.read_csv(spark, path, PREDICTIONS).count(), requests.count()
-    logging.getLogger(__name__).info("%s: %d rows, %d expected", path, actual, expected)
+    counts = spark.createDataFrame([(actual, expected)], "actual_rows BIGINT, expected_rows BIGINT")
+    counts.coalesce(1).write.parquet(os.path.join(folder, "row_counts"))
     return made

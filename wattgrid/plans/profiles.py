@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.config import DEFAULT_CONFIG, ProjectConfig
-from wattgrid.operators.profiling import column_ranges, narrow_table, narrowing_plan
+from wattgrid.operators.profiling import apply_narrowing, column_ranges, narrow_table, narrowing_plan
 from wattgrid.operators.quality import duplicate_keys, meter_quality_profile
 from wattgrid.plans import preparation as prep
-from wattgrid.sources import tables
+from wattgrid.session import work_dir
+from wattgrid.sources import sinks, tables
 
 PROFILED_TABLES = ("meter_readings", "building_metadata", "weather_train")
 
@@ -23,9 +25,21 @@ def numeric_column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def narrow_numeric_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smallest type holding each numeric column's observed range."""
-    parts = [narrowing_plan(column_ranges(tables.read_table(spark, data_dir, t), t)) for t in PROFILED_TABLES]
-    return reduce(DataFrame.unionByName, parts)
+    """The smallest type holding each numeric column's observed range.
+
+    Each table is also written, cast to these types, beside the returned one: in a new folder
+    of each run under ``narrowed`` in the work folder.
+    """
+    raw = {t: tables.read_table(spark, data_dir, t) for t in PROFILED_TABLES}
+    folder = sinks.new_run_path(os.path.join(work_dir(spark), "narrowed"))
+    plan = reduce(DataFrame.unionByName, [narrowing_plan(column_ranges(df, t)) for t, df in raw.items()])
+    plan.coalesce(1).write.parquet(os.path.join(folder, "types"))
+    plan = spark.read.schema(plan.schema).parquet(os.path.join(folder, "types"))
+    types = plan.collect()  # one row for each numeric column
+    for name, df in raw.items():
+        narrowed = apply_narrowing(df, {r["column_name"]: r["new_type"] for r in types if r["table_name"] == name})
+        narrowed.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return plan
 
 
 def narrowed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
