@@ -50,7 +50,9 @@ def _by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_near_groups_equal_brute_force(docs, empty):
+@pytest.mark.parametrize("block", [near_dedup.BLOCK, 6])
+def test_near_groups_equal_brute_force(docs, empty, block, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     sets = {}
     for i, text in enumerate(made_texts()):
         words = WORD.findall((text or "").lower())
@@ -67,6 +69,18 @@ def test_near_groups_equal_brute_force(docs, empty):
     assert near_dedup.near_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("members", [1_000, 4_000])
+def test_compared_rows_follow_the_size_of_a_gathering(spark, members):
+    met = spark.range(members).selectExpr("0L center", "id node", "id doc_id")
+    within = near_dedup.own_blocks(met)
+    assert within.select("node").distinct().count() == members
+    assert within.count() <= 1.2 * members
+    assert near_dedup.across_blocks(within.selectExpr("*", "true central")).isEmpty()
+    across = near_dedup.across_blocks(within.selectExpr("*", "node not in (7, 8, 9) central"))
+    assert across.count() <= 1.1 * members
+    assert across.filter("node = 7").count() == across.select("one", "two").distinct().count()
+
+
 def test_exact_copies(docs, empty, spark):
     groups = {}
     for i, text in enumerate(made_texts()):
@@ -273,6 +287,21 @@ def test_toxic_words_count_beside_a_much_copied_text(spark):
     assert all(found[i].toxic == bool(bad) for i, _, _, bad in rows if i >= 600)
 
 
+def test_held_out_labels_do_not_choose_words(spark):
+    """A word that only one much-copied text has tells nothing to the models that score that text."""
+    rows = [(i, f"plain w{chr(97 + i % 26)}", 0.0) for i in range(300)] + [(i, "plain odd", 1.0) for i in range(300, 340)]
+    words = spark.createDataFrame([(i, i % 3 if bad == 0 else 1, w, bad) for i, t, bad in rows for w in t.split()], "doc_id long, fold int, word string, bad double")
+    sample = words.select("doc_id", "fold", "bad").distinct().toPandas()
+    assert {r.word: r.telling for r in toxicity.telling_words(words, sample, ["bad"]).collect()}["odd"] == [True, False, True, True]
+
+
+def test_toxicity_without_labels_or_documents(spark, docs, empty):
+    labels = spark.createDataFrame([(None, 1), (3, None), (10_000, 1)], "doc_id long, toxic int")
+    chain = toxicity.fit_chain(docs, labels, ["toxic"])
+    assert chain.drop_toxic(docs).count() == docs.count()
+    assert toxicity.fit_chain(empty, labels, ["toxic"]).score(empty).count() == 0
+
+
 def test_every_text_of_a_repeated_id_is_compared(spark):
     rng = random.Random(6)
     one, two, three = ([f"w{rng.randrange(4000)}" for _ in range(200)] for _ in range(3))

@@ -8,6 +8,8 @@ confirmed on the full shingle sets.
 No step works on all pairs of a bucket.  Documents with equal sets are one from the start.
 Each bucket sends its members to its smallest one, and within such a gathering one matrix
 product per block of members finds the links; only a spanning forest of these is kept.
+The blocks of a large gathering share a core of members.  Whoever a block links to the core is
+linked to all others so linked, whatever their block; only the rest is compared across blocks.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from wattgrid.llm.words import mix, shingles, text_chunks, word_hashes
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 20, 5
-BLOCK = 400
+BLOCK, CORE_SHARE = 400, 10
 
 
 def _set_key(items: np.ndarray) -> bytes | None:
@@ -135,23 +137,73 @@ def _shared_items(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def confirmed_links(groups: DataFrame, percent: int) -> DataFrame:
-    """Spanning links (a, b) of the documents of each group whose sets are similar enough.
+def linked_members(groups: DataFrame, percent: int) -> DataFrame:
+    """``groups`` without items, and for each member what its links within the group lead to.
 
-    ``groups`` has the columns center, one, two, doc_id and items; (center, one, two) is a group.
+    ``groups`` has the columns center, one, two, node, doc_id and items; (center, one, two) is a
+    group.  ``root`` is the smallest doc_id that a member reaches over links between sets that are
+    similar enough, and ``central`` tells whether it reaches the node ``center``.
     """
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
-        ids = rows["doc_id"].to_numpy()
-        sets = [np.frombuffer(x, np.uint64) for x in rows["items"]]
+        sets = [np.frombuffer(x, np.uint64) for x in rows.pop("items")]
         sizes = np.array([len(s) for s in sets])
         shared = _shared_items(sets)
         label = _forest(100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared))
-        moved = label != np.arange(len(ids))
-        return pd.DataFrame({"a": ids[label[moved]], "b": ids[moved]})
+        central = label[(rows["node"] == rows["center"]).to_numpy()]
+        return rows.assign(root=rows["doc_id"].to_numpy()[label], central=np.isin(label, central))[["center", "node", "doc_id", "root", "central"]]
 
-    return groups.groupBy("center", "one", "two").applyInPandas(link, "a long, b long")
+    return groups.groupBy("center", "one", "two").applyInPandas(link, "center long, node long, doc_id long, root long, central boolean")
+
+
+def own_blocks(met: DataFrame) -> DataFrame:
+    """Every member of a gathering in one block of about ``BLOCK``, and its core in all of them.
+
+    The core is the center and, by a hash, about one in ``CORE_SHARE`` of a block's number.
+    """
+    sizes = met.groupBy("center").count().select("center", F.ceil(F.col("count") / BLOCK).alias("blocks"))
+    met = met.join(sizes, "center")
+    core = (F.col("node") == F.col("center")) | (F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks") * CORE_SHARE) == 0)
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    return met.select("center", "node", "doc_id", F.explode(F.when(core, everywhere).otherwise(F.array(own))).alias("one")).withColumn("two", F.col("one"))
+
+
+def across_blocks(members: DataFrame) -> DataFrame:
+    """Blocks in which members without a link to the center meet all others of their gathering.
+
+    ``members`` comes from the comparison within blocks.  Loose members fill blocks from 0 up,
+    central ones blocks from -1 down; every loose block meets every block.
+    """
+    members = members.groupBy("center", "node", "doc_id").agg(F.max("central").alias("central"))
+    count = lambda kind: F.ceil(F.count(F.when(kind, 1)) / BLOCK)
+    sizes = members.groupBy("center").agg(F.count("*").alias("members"), count(~F.col("central")).alias("loose"), count(F.col("central")).alias("joined"))
+    members = members.join(sizes.filter(f"loose > 0 and members > {BLOCK}"), "center")
+    own = F.when(F.col("central"), -1 - F.pmod(F.xxhash64("node"), F.col("joined"))).otherwise(F.pmod(F.xxhash64("node"), F.col("loose")))
+    others = F.sequence(F.when(F.col("central"), F.lit(0).cast("long")).otherwise(-F.col("joined")), F.col("loose") - 1)
+    members = members.withColumn("own", own).withColumn("other", F.explode(others))
+    return members.select("center", "node", "doc_id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+
+
+def confirmed_links(docs: DataFrame, met: DataFrame, percent: int, size: int) -> DataFrame:
+    """Links (a, b) that connect the members of each gathering as all its similar pairs would.
+
+    ``met`` has one row (center, node, doc_id) for each member.
+    """
+
+    def compare(groups: DataFrame) -> DataFrame:
+        ids = materialize(groups.select("doc_id").distinct())
+        wanted = build_filter(ids.select(id_hash()), ids.count())
+        items = shingle_sets(docs, size, wanted).select(F.xxhash64("set_key").alias("node"), "items").dropDuplicates(["node"])
+        return materialize(linked_members(groups.join(items, "node"), percent))
+
+    within = compare(own_blocks(met))
+    links = within.select(F.col("root").alias("a"), F.col("doc_id").alias("b"))
+    rest = materialize(across_blocks(within))
+    if not rest.isEmpty():
+        links = links.unionByName(compare(rest).select(F.col("root").alias("a"), F.col("doc_id").alias("b")))
+    return links.filter("a != b")
 
 
 def near_groups(docs: DataFrame, percent: int = 85, size: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
@@ -176,17 +228,7 @@ def near_groups(docs: DataFrame, percent: int = 85, size: int = SHINGLE_WORDS, b
     places = sets.select(F.xxhash64("set_key").alias("node"), F.col("first_id").alias("doc_id"), F.explode("bands").alias("bucket"))
     buckets = places.groupBy("bucket").agg(F.min("node").alias("center"), F.count("*").alias("members")).filter("members > 1")
     met = materialize(join_met(places, materialize(buckets), total))
-    gathered = met.groupBy("center").count().withColumn("blocks", F.ceil(F.col("count") / BLOCK))
-    met = met.join(gathered.select("center", "blocks"), "center")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    met = met.withColumn("own", own).withColumn("other", other)
-    met = met.select("center", "node", "doc_id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-
-    ids = materialize(met.select("doc_id").distinct())
-    wanted = build_filter(ids.select(id_hash()), ids.count())
-    items = shingle_sets(docs, size, wanted).select(F.xxhash64("set_key").alias("node"), "items").dropDuplicates(["node"])
-    links = confirmed_links(met.join(items, "node").drop("node"), percent)
+    links = confirmed_links(docs, met, percent, size)
     found = smallest_reachable(links.unionByName(links_of_repeats(known, sets))).select(F.col("node").alias("first_id"), "component")
 
     groups = sets.select("set_key", "first_id", "copies").join(found, "first_id", "left")
