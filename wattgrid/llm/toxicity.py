@@ -58,6 +58,11 @@ class Features:
         words = np.bincount(self.words, values[self.rows], self.vocabulary)
         return np.concatenate([[values.sum()], words, values @ self.earlier])
 
+    def of_words(self, kept: np.ndarray) -> Features:
+        """The same rows, without the words where ``kept`` is false; their weights stay zero."""
+        held = kept[self.words]
+        return replace(self, rows=self.rows[held], words=self.words[held])
+
     def only(self, kept: np.ndarray) -> Features:
         """The rows where ``kept`` is true."""
         held = kept[self.rows]
@@ -81,12 +86,15 @@ def fit_linear(features: Features, label: np.ndarray) -> np.ndarray:
     return weights
 
 
-def out_of_fold(features: Features, label: np.ndarray, folds: np.ndarray) -> np.ndarray:
-    """Each row's probability from the model fitted without its fold."""
+def out_of_fold(features: Features, label: np.ndarray, folds: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    """Each row's probability from the model fitted without its fold.
+
+    ``telling[fold]`` marks the words that tell by the labels outside that fold.
+    """
     chance = np.zeros(len(label))
     for fold in np.unique(folds):
         held = folds == fold
-        weights = fit_linear(features.only(~held), label[~held])
+        weights = fit_linear(features.of_words(telling[fold]).only(~held), label[~held])
         chance[held] = _sigmoid(features.only(held).scores(weights))
     return chance
 
@@ -147,7 +155,7 @@ class ToxicityChain:
 
 
 def _words(docs: DataFrame, *columns: str) -> DataFrame:
-    """One row for each distinct lower-case word of letters of each document."""
+    """One row for each distinct lower-case word of letters of each document; a null word if it has none."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,8 +163,32 @@ def _words(docs: DataFrame, *columns: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(words, pa.list_(pa.string()))], [*columns, "words"])
 
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
-    listed = docs.select(*columns, text_or_empty().alias("text")).mapInArrow(split, f"{kinds}, words array<string>")
-    return listed.select(*columns, F.explode("words").alias("word"))
+    listed = docs.select(*columns, "text").mapInArrow(split, f"{kinds}, words array<string>")
+    return listed.select(*columns, F.explode_outer("words").alias("word"))
+
+
+def telling_words(words: DataFrame, sample: pd.DataFrame, categories: list[str]) -> DataFrame:
+    """Words whose share in some category departs from chance by four standard deviations.
+
+    ``telling`` has one flag for each fold, judged by the rows outside it, and a last one
+    judged by all rows.  Words that no flag marks are left out.
+    """
+    sums = [F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]]
+    by_fold = words.filter("word is not null").groupBy("word", "fold").agg(*sums)
+    flags, totals = [], []
+    for fold in range(FOLDS + 1):
+        seen = sample[sample["fold"] != fold]
+        inside = F.col("fold") != fold
+        total = lambda c: F.coalesce(F.sum(F.when(inside, F.col(c))), F.lit(0.0)).alias(f"{c}_{fold}")
+        totals += [total("n"), *[total(c) for c in categories]]
+        departure = [F.lit(0.0)]
+        for c in categories:
+            p = float(np.clip(seen[c].mean() if len(seen) else 0.5, 1e-6, 1 - 1e-6))
+            n = F.col(f"n_{fold}")
+            departure.append(F.abs(F.col(f"{c}_{fold}") - n * p) / F.sqrt(F.greatest(n, F.lit(1.0)) * p * (1 - p)))
+        flags.append((F.col(f"n_{fold}") >= 3) & (F.greatest(*departure) >= 4))
+    found = by_fold.groupBy("word").agg(*totals).select("word", F.array(*flags).alias("telling"))
+    return found.filter(F.exists("telling", lambda flag: flag))
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], training_rows: int = TRAINING_ROWS) -> ToxicityChain:
@@ -164,35 +196,35 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], trainin
 
     At most about ``training_rows`` labelled documents are used, chosen by a hash of their
     doc_id.  The vocabulary is every word whose share in some category departs from chance by
-    four standard deviations at least.  The last category decides, at the threshold with the
-    best F1 out of fold.  Labels with nulls, and labels of unknown
-    documents, are left out; without any labels, nothing is toxic.
+    four standard deviations at least.  Folds follow a hash of the text, so copies share one,
+    and the models that score a fold choose their words without its labels.  The last category
+    decides, at the threshold with the best F1 out of fold.  Labels with nulls, and labels of
+    unknown documents, are left out; without any labels, nothing is toxic.
     """
     known = labels.select("doc_id", *[F.col(c).cast("double").alias(c) for c in categories]).dropna().dropDuplicates(["doc_id"])
     share = min(1.0, training_rows / max(known.count(), 1))
     known = materialize(known.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000)))
     maybe = build_filter(known.select(id_hash()), known.count()).column(id_hash())
-    rows = docs.select("doc_id", "text").filter(maybe).join(known, "doc_id").dropDuplicates(["doc_id"])
-    words = materialize(_words(rows, "doc_id", *categories))
+    rows = docs.select("doc_id", text_or_empty().alias("text")).filter(maybe).join(known, "doc_id").dropDuplicates(["doc_id"])
+    rows = rows.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
+    words = materialize(_words(rows, "doc_id", "fold", *categories))
 
-    sample = known.toPandas()  # within training_rows
-    rates = {c: float(np.clip(sample[c].mean() if len(sample) else 0.5, 1e-6, 1 - 1e-6)) for c in categories}
-    counts = words.groupBy("word").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).filter("n >= 3")
-    departure = [F.abs(F.col(c) - F.col("n") * p) / F.sqrt(F.col("n") * p * (1 - p)) for c, p in rates.items()]
-    telling = counts.withColumn("z", F.greatest(*departure, F.lit(0.0))).filter("z >= 4")
-    vocabulary = sorted(r["word"] for r in telling.select("word").collect())  # within the sample's words
+    sample = words.select("doc_id", "fold", *categories).distinct().toPandas()  # within training_rows
+    found = telling_words(words, sample, categories).orderBy("word").toPandas()  # within the sample's words
+    vocabulary = found["word"].tolist()
+    telling = np.array(found["telling"].tolist(), bool).reshape(-1, FOLDS + 1).T
 
     places = docs.sparkSession.createDataFrame(list(enumerate(vocabulary)), "place int, word string")
     held = words.join(F.broadcast(places), "word").select("doc_id", "place").toPandas()  # within the sample's words
     row = {doc_id: i for i, doc_id in enumerate(sample["doc_id"])}
     features = Features(held["doc_id"].map(row).to_numpy(int), held["place"].to_numpy(int), len(vocabulary), np.zeros((len(sample), 0)))
-    folds = sample["doc_id"].map(lambda i: (int(i) * 2654435761 >> 8) % FOLDS).to_numpy(int)
+    folds = sample["fold"].to_numpy(int)
 
     weights, threshold = [], 1.0
     for category in categories:
         label = sample[category].to_numpy(float)
-        weights.append(fit_linear(features, label) if len(sample) else np.zeros(1 + len(vocabulary) + features.earlier.shape[1]))
-        chance = out_of_fold(features, label, folds)
+        weights.append(fit_linear(features.of_words(telling[FOLDS]), label) if len(sample) else np.zeros(1 + len(vocabulary) + features.earlier.shape[1]))
+        chance = out_of_fold(features, label, folds, telling)
         threshold = best_threshold(chance, label) if label.any() else 1.0
         features = replace(features, earlier=np.column_stack([features.earlier, chance]))
     return ToxicityChain(vocabulary, categories, weights, threshold)
