@@ -209,15 +209,15 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], trainin
     rows = rows.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
     words = materialize(_words(rows, "doc_id", "fold", *categories))
 
-    sample = words.select("doc_id", "fold", *categories).distinct().toPandas()  # within training_rows
-    found = telling_words(words, sample, categories).orderBy("word").toPandas()  # within the sample's words
-    vocabulary = found["word"].tolist()
-    telling = np.array(found["telling"].tolist(), bool).reshape(-1, FOLDS + 1).T
+    sample = words.select("doc_id", "fold", *categories).distinct().toArrow().to_pandas()  # within training_rows
+    found = telling_words(words, sample, categories).orderBy("word").toArrow()  # within the sample's words
+    vocabulary = found["word"].to_pylist()
+    telling = np.array(found["telling"].to_pylist(), bool).reshape(-1, FOLDS + 1).T
 
     places = docs.sparkSession.createDataFrame(list(enumerate(vocabulary)), "place int, word string")
-    held = words.join(F.broadcast(places), "word").select("doc_id", "place").toPandas()  # within the sample's words
-    row = {doc_id: i for i, doc_id in enumerate(sample["doc_id"])}
-    features = Features(held["doc_id"].map(row).to_numpy(int), held["place"].to_numpy(int), len(vocabulary), np.zeros((len(sample), 0)))
+    held = words.join(F.broadcast(places), "word").select("doc_id", "place").toArrow()  # within the sample's words
+    rows_held = pd.Index(sample["doc_id"]).get_indexer(held["doc_id"].to_numpy())
+    features = Features(rows_held.astype(np.int32), held["place"].to_numpy(), len(vocabulary), np.zeros((len(sample), 0)))
     folds = sample["fold"].to_numpy(int)
 
     weights, threshold = [], 1.0
