@@ -108,6 +108,27 @@ SELECT building_id, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_versions, co
 FROM v GROUP BY building_id HAVING sum(c) > 1
 """
 
+BUILDING_MASTER = """
+WITH tidy AS (
+    SELECT * REPLACE (nullif(trim(regexp_replace(nfc_normalize(primary_use), ' +', ' ', 'g')), '') AS primary_use)
+    FROM building_metadata
+), counted AS (
+    SELECT primary_use AS spelling, count(*) AS n FROM tidy WHERE primary_use IS NOT NULL GROUP BY primary_use
+), spellings AS (
+    SELECT spelling FROM counted QUALIFY row_number() OVER (PARTITION BY lower(spelling) ORDER BY n DESC, spelling) = 1
+), clean AS (
+    SELECT building_id, site_id, spelling AS primary_use, square_feet, year_built, floor_count
+    FROM tidy LEFT JOIN spellings ON lower(spelling) = lower(primary_use)
+), versions AS (
+    SELECT *, count(*) AS n FROM clean GROUP BY ALL
+)
+SELECT building_id, site_id, primary_use, square_feet, year_built, floor_count,
+       CAST(sum(n) OVER same AS BIGINT) AS n_rows, count(*) OVER same > 1 AS conflicting
+FROM versions WINDOW same AS (PARTITION BY building_id)
+QUALIFY row_number() OVER (PARTITION BY building_id ORDER BY square_feet DESC NULLS LAST, primary_use NULLS LAST,
+                           site_id NULLS LAST, year_built NULLS LAST, floor_count NULLS LAST) = 1
+"""
+
 
 def _ranges(table: str, cols: list[tuple[str, str]]) -> str:
     return " UNION ALL ".join(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.config import DEFAULT_CONFIG, ProjectConfig
+from wattgrid.functions.text import tidy_name
 from wattgrid.operators.profiling import apply_narrowing, column_ranges, narrow_table, narrowing_plan
 from wattgrid.operators.quality import duplicate_keys, meter_quality_profile
 from wattgrid.plans import preparation as prep
@@ -53,6 +54,35 @@ def building_metadata_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return dups.select("building_id", "n_rows", "n_versions", (F.col("n_versions") > 1).alias("conflicting"))
 
 
+def one_row_per_building(buildings: DataFrame) -> DataFrame:
+    """Metadata with one row for each building_id and one spelling for each building use.
+
+    Uses that differ only in case, spaces or Unicode form get their most frequent spelling, or
+    the smallest of equally frequent ones; an empty use is NULL.  If a building's rows still
+    differ (``conflicting``), the one with the largest floor area counts as a whole; ties go to
+    the smallest use, site, year and floor count, NULLs last.  ``n_rows`` counts its source rows.
+    """
+    columns = ["site_id", "primary_use", "square_feet", "year_built", "floor_count"]
+    use = tidy_name(F.col("primary_use"))
+    versions = buildings.withColumn("primary_use", F.when(use != "", use)).groupBy("building_id", *columns).agg(F.count("*").alias("n"))
+    spellings = versions.filter("primary_use is not null").groupBy("primary_use").agg(F.sum("n").alias("n"))
+    spellings = spellings.groupBy(F.lower("primary_use").alias("use")).agg(F.min_by("primary_use", F.struct(-F.col("n"), "primary_use")).alias("spelling"))
+
+    versions = versions.withColumn("use", F.lower("primary_use")).join(spellings, "use", "left").withColumn("primary_use", F.col("spelling"))
+    versions = versions.groupBy("building_id", *columns).agg(F.sum("n").alias("n"))
+    order = [F.struct(F.col(c).isNull(), c) for c in ("primary_use", "site_id", "year_built", "floor_count")]
+    largest = F.struct(F.col("square_feet").isNull(), -F.col("square_feet").cast("long"))
+    best = versions.groupBy("building_id").agg(
+        F.min_by(F.struct(*columns), F.struct(largest, *order)).alias("row"), F.sum("n").alias("n_rows"), (F.count("*") > 1).alias("conflicting")
+    )
+    return best.select("building_id", "row.*", "n_rows", "conflicting")
+
+
+def building_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean row for each building, so that joins keep the number of readings."""
+    return one_row_per_building(tables.buildings(spark, data_dir))
+
+
 def meter_data_quality(spark: SparkSession, data_dir: str, cfg: ProjectConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per building meter: rows, repeats, corrections, missing, negative, zero, late, off-hour."""
     return meter_quality_profile(tables.readings(spark, data_dir), cfg.late_after_hours)
