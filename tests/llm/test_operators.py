@@ -212,6 +212,15 @@ def test_secrets_equal_python_matches(spark):
     assert secret_scan.trigram_query(r"AKIA[A-Z0-9]+") == [{"aki", "kia"}]
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    """The credentials are made up for the test."""
+    access, hexes = "AKIA" + "B2" * 9, "0f" * 12
+    texts = [f"{access} {hexes} token=abcdef1", f"{hexes} {hexes}", f"{access}", "token=abcdef1 secret=abcdef2", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = _by_id(secret_scan.document_secrets(spark, str(tmp_path)))
+    assert [(found[i].n_assign, found[i].n_access, found[i].n_hex) for i in range(5)] == [(1, 1, 1), (0, 0, 2), (0, 1, 0), (2, 0, 0), (0, 0, 0)]
+
+
 def test_secrets_of_a_text_with_many_matches(spark):
     """The credentials are made up for the test."""
     text = "é token=abcdefg1 " * 100_000

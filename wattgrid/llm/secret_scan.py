@@ -135,11 +135,16 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return docs.select("doc_id", _row_key()).join(spans, "row_key", "left").select("doc_id", F.coalesce("spans", nothing).alias("spans"))
 
 
+def _count(kind: int) -> Column:
+    """How many spans are of this kind.  A second lambda parameter would be the span's place in the array."""
+    return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, so that they can be cut out before training."""
     kinds = F.array(*[F.lit(rule.kind) for rule in RULES])
     found = find_secrets(read_documents(spark, data_dir))
     listed = F.transform("spans", lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"]))
     out = found.withColumn("text", F.concat_ws(",", listed))
-    number = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{rule.kind}") for k, rule in enumerate(RULES)]
+    number = [_count(k).alias(f"n_{rule.kind}") for k, rule in enumerate(RULES)]
     return out.select("doc_id", *number, F.sha2("text", 256).alias("base_sha256"), F.col("text").alias("spans"))
