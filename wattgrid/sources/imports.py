@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,28 +25,25 @@ def import_csv_tables(spark: SparkSession, csv_dir: str, target: str, names: tup
     return {name: read_table(spark, target, name) for name in names}
 
 
-def _column_profile(field: T.StructField) -> Column:
-    column = F.col(field.name)
-    is_time = isinstance(field.dataType, T.TimestampNTZType)
-    bound = lambda f: f(column) if is_time else F.max(F.lit(None).cast("timestamp_ntz"))
-    return F.struct(
+def _column_profile(name: str, table: DataFrame, field: T.StructField) -> DataFrame:
+    """The profile row of one column, from the number of rows that each of its values has."""
+    value = F.col("value")
+    bound = lambda f: f(value) if isinstance(field.dataType, T.TimestampNTZType) else F.max(F.lit(None).cast("timestamp_ntz"))
+    return table.select(F.col(field.name).alias("value")).groupBy("value").count().agg(
+        F.lit(name).alias("table_name"),
         F.lit(field.name).alias("column_name"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(column.isNull()).alias("n_null"),
-        F.count_distinct(column).alias("n_distinct"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(F.when(value.isNull(), F.col("count"))), F.lit(0)).alias("n_null"),
+        F.count(value).alias("n_distinct"),
         bound(F.min).alias("first_ts"),
         bound(F.max).alias("last_ts"),
     )
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, NULLs, distinct values, and the time span of timestamps."""
-    parts = []
-    for name, table in tables.items():
-        profiles = [_column_profile(field).alias(f"p{i}") for i, field in enumerate(table.schema.fields)]
-        whole = table.agg(*profiles)
-        parts.append(whole.select(F.lit(name).alias("table_name"), F.inline(F.array(*whole.columns))))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Per table and column: rows, NULLs, distinct values, and the time span of timestamps.
+
+    Each column is read and grouped on its own: a task then holds one value for each of its
+    rows at most, where distinct counts of all columns at once hold a whole row for each value.
+    """
+    return reduce(DataFrame.unionByName, [_column_profile(name, table, field) for name, table in tables.items() for field in table.schema.fields])
