@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, duck
 from wattgrid.models import tuning, tuning_sql
+from wattgrid.models.boosting import BoostingParams
+from wattgrid.models.features import NUMERIC_BINS
 from wattgrid.models.growth import Growth
 from wattgrid.plans import modeling, readings
 from wattgrid.sources import tables
+from wattgrid.sources.schemas import TABLE_SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +70,25 @@ def test_holdout_model_beats_constant_and_decomposes(spark, small):
     assert math.isclose(mse, ev.rmsle**2, rel_tol=1e-6)
 
 
+def test_holdout_bins_do_not_grow_with_buildings(spark, tmp_path, monkeypatch):
+    """200 buildings with a reading for each of 72 hours around the holdout start, made up for the test."""
+    hours = spark.range(72).selectExpr("timestamp_ntz '2016-09-29 12:00:00' + make_dt_interval(0, id) AS timestamp")
+    made = {
+        "building_metadata": spark.range(200).selectExpr("id % 2 site_id", "id building_id", "'Office' primary_use", "1000 + id square_feet"),
+        "weather_train": hours.crossJoin(spark.range(2).selectExpr("id site_id")).selectExpr("*", "hour(timestamp) air_temperature"),
+        "meter_readings": hours.crossJoin(spark.range(200)).selectExpr("id building_id", "0 meter", "timestamp", "id + hour(timestamp) meter_reading", "timestamp received_at"),
+    }
+    for name, table in made.items():
+        fields = TABLE_SCHEMAS[name].fields
+        columns = [(F.col(f.name) if f.name in table.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]
+        table.select(*columns).write.parquet(str(tmp_path / f"{name}.parquet"))
+    bins, fit = [], modeling.regressor
+    monkeypatch.setattr(modeling, "regressor", lambda params, max_bins: bins.append(max_bins) or fit(params, max_bins))
+    model = modeling.holdout_model(spark, str(tmp_path), BoostingParams(max_rounds=2, num_leaves=None, max_depth=3))
+    assert (model.n_train, model.n_holdout) == (200 * 36, 200 * 36)
+    assert bins[0] <= NUMERIC_BINS + 2
+
+
 @pytest.fixture
 def fitted(monkeypatch):
     """Counts the trees that are fitted while a test runs."""
