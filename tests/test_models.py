@@ -11,6 +11,7 @@ from wattgrid.models import growth
 from wattgrid.models.boosting import BoostingParams, patience_stop
 from wattgrid.models.features import fit_fold_features
 from wattgrid.models.growth import Growth
+from wattgrid.models.trees import node_statistics
 from wattgrid.models.tuning import SEARCH_SPACE, SearchSettings, propose, starting_point
 
 
@@ -127,3 +128,37 @@ def test_leaves_stay_within_their_limit(table):
     few = _growth(table, num_leaves=5, max_depth=6, min_child_weight=1)
     few.grow_together(2, None)
     assert all(np.count_nonzero(t.feature >= 0) <= 4 for m in few.models for t in m.trees)
+
+
+def test_a_round_over_few_rows_takes_one_job(table, spark):
+    """What a job costs to start must not be paid for each level when one task can grow a tree in an instant."""
+    quick = _growth(table, max_depth=11, min_child_weight=1)
+    spark.sparkContext.setJobGroup("quick", "ten rounds of three models")
+    try:
+        quick.grow({0: 10, 1: 10, 2: 10})
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("quick"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 10 + 15  # beside the rounds: dealing the rows, measuring and saving
+
+
+def test_trees_do_not_depend_on_where_branches_begin(table, monkeypatch):
+    """Each node draws its share of the features by its place in the tree."""
+    curves = []
+    for limit in (0, 1500, 500_000):
+        monkeypatch.setattr(growth, "SMALL_NODE", limit)
+        grown = _growth(table, feature_fraction=0.5, max_depth=6)
+        grown.grow_together(3, None)
+        curves.append(grown.mean_curve())
+    assert curves[0] == pytest.approx(curves[1], rel=1e-9) and curves[0] == pytest.approx(curves[2], rel=1e-9)
+
+
+def test_statistics_are_exact_in_one_sum_or_two():
+    rng = np.random.default_rng(3)
+    bins, node = rng.integers(0, 7, (2, 5000)).astype(np.uint8), rng.integers(0, 3, 5000)
+    for size in (2**20, 2**44):  # the larger residuals leave no digits for the count
+        steps = rng.integers(-size, size, 5000).astype(float)
+        sums, counts = node_statistics(bins, np.arange(2), steps, node, 3, [7, 7])
+        for n, column, value in np.ndindex(3, 2, 7):
+            own = (node == n) & (bins[column] == value)
+            assert (sums[n, 7 * column + value], counts[n, 7 * column + value]) == (steps[own].sum(), own.sum())
