@@ -89,6 +89,18 @@ def test_holdout_bins_do_not_grow_with_buildings(spark, tmp_path, monkeypatch):
     assert bins[0] <= NUMERIC_BINS + 2
 
 
+def test_a_round_of_the_holdout_model_is_one_job_over_few_rows(spark, data_root):
+    params = BoostingParams(max_rounds=40, patience=None, num_leaves=None, max_depth=5)
+    spark.sparkContext.setJobGroup("holdout", "forty rounds of one model")
+    try:
+        model = modeling.holdout_model(spark, os.path.join(data_root, "sf0.001"), params)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("holdout"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert model.n_train and model.scored.filter("p IS NULL OR p < 0").count() == 0
+    assert jobs < 40 + 100, jobs  # beside the rounds: preparing the rows, scoring and saving
+
+
 @pytest.fixture
 def fitted(monkeypatch):
     """Counts the trees that are fitted while a test runs."""
