@@ -157,6 +157,26 @@ def test_remembered_words_encode_like_whole_texts(monkeypatch):
             assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def test_known_words_are_not_encoded_again_for_the_marks_after_them():
+    from tokenizers import Tokenizer
+
+    from wattgrid.llm import tokens
+
+    tokenizer, seen = Tokenizer.from_file(TOKENIZER), []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = tokens.TextEncoder(tokenizer.to_str())
+    encoder.encode(["harbour lights"])
+    encoder.tokenizer = Recorder()
+    text = "Harbour, lights. (harbour) lights!!"
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+    assert seen and not any("lights" in part for part in seen)
+
+
 def test_plan_respects_every_capacity():
     plan = packing.plan_sequences({7: 40, 5: 9, 1: 30}, tokens=20, documents=4, attention=110, rule="dot")
     bins = {}
